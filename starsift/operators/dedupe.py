@@ -13,8 +13,8 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     shuffle, so a key repeated many times never gathers in one task.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_best")
-    return df.groupBy(key).agg(F.max(packed)).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    return df.groupBy(key).agg(F.max(packed).alias("_best")).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
 def unique_reviews(reviews: DataFrame) -> DataFrame:

@@ -119,3 +119,45 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
         F.count_if(~inside).alias("n_outside"),
     )
     return q.join(whiskers, by)
+
+
+def pairwise_pearson(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson r for every pair (a before b in ``cols``) over rows where both are non-null.
+
+    Each task reduces its rows to a few k x k moment matrices with NumPy
+    (masked products); Spark then sums those small partials across tasks,
+    so the shuffle carries k*(k-1)/2 rows per task whatever the data size.
+    A pair with a constant side gets a null r.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(cols)
+    iu = np.triu_indices(k, 1)
+    schema = "a int, b int, n double, sa double, sb double, sab double, saa double, sbb double"
+
+    def partials(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.nan_to_num(x)
+            part = (m.T @ m, x0.T @ m, x0.T @ x0, (x0 * x0).T @ m)
+            acc = part if acc is None else tuple(p + q for p, q in zip(acc, part))
+        if acc is None:
+            return
+        n, s, sab, sq = acc
+        yield pd.DataFrame({"a": iu[0].astype("int32"), "b": iu[1].astype("int32"), "n": n[iu],
+                            "sa": s[iu], "sb": s.T[iu], "sab": sab[iu], "saa": sq[iu], "sbb": sq.T[iu]})
+
+    sums = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(partials, schema) \
+        .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "sab", "saa", "sbb"]])
+    cov = F.col("sab") / F.col("n") - (F.col("sa") / F.col("n")) * (F.col("sb") / F.col("n"))
+    va = F.col("saa") / F.col("n") - F.pow(F.col("sa") / F.col("n"), 2)
+    vb = F.col("sbb") / F.col("n") - F.pow(F.col("sb") / F.col("n"), 2)
+    tol = 1e-12
+    ea, eb = F.col("saa") / F.col("n"), F.col("sbb") / F.col("n")
+    r = F.when((F.col("n") > 0) & (va > tol * ea) & (vb > tol * eb), cov / F.sqrt(va * vb))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(F.element_at(names, F.col("a") + 1).alias("feature_a"),
+                       F.element_at(names, F.col("b") + 1).alias("feature_b"), r.alias("r"))
