@@ -160,3 +160,50 @@ def manifest_sql(keys: list[str]) -> str:
         SELECT '{" + ".join(k.replace("'", "''") for k in keys)}' AS cities, CAST({len(keys)} AS BIGINT) AS n_cities,
           (SELECT CAST(count(*) AS BIGINT) FROM b) AS n_business, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
           CAST(count(*) AS BIGINT) AS n_reviews FROM r"""
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Default slice: the three city keys with most reviews (ties by key).
+DEFAULT_KEYS_CTE = f"""bk AS (SELECT business_id, {Q.city_key()} AS city_state FROM businesses),
+    ck AS (SELECT city_state, count(*) AS n FROM reviews JOIN bk USING (business_id)
+      WHERE stars IN (1, 2, 3, 4, 5) GROUP BY city_state ORDER BY n DESC, city_state LIMIT 3),
+    keys AS (SELECT city_state, row_number() OVER (ORDER BY n DESC, city_state) AS o FROM ck),
+    sb AS (SELECT business_id FROM bk WHERE city_state IN (SELECT city_state FROM keys)),
+    sr AS (SELECT * FROM reviews WHERE business_id IN (SELECT business_id FROM sb))"""
+
+SLICE_MANIFEST_SQL = f"""WITH {DEFAULT_KEYS_CTE}
+    SELECT (SELECT string_agg(city_state, ' + ' ORDER BY o) FROM keys) AS cities, (SELECT CAST(count(*) AS BIGINT) FROM keys) AS n_cities,
+      (SELECT CAST(count(*) AS BIGINT) FROM sb) AS n_business, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+      CAST(count(*) AS BIGINT) AS n_reviews FROM sr"""
+
+SLICE_REVIEWER_PROFILES_SQL = f"""WITH {DEFAULT_KEYS_CTE}
+    SELECT user_id, review_count, member_since, useful, funny, cool, fans, average_stars,
+      CAST(CASE WHEN friends IS NULL OR friends = 'None' THEN 0 ELSE len(string_split(friends, ', ')) END AS BIGINT) AS n_friends,
+      CAST(CASE WHEN elite IS NULL OR elite = '' THEN 0 ELSE len(string_split(elite, ',')) END AS BIGINT) AS n_elite_years
+    FROM reviewers WHERE user_id IN (SELECT user_id FROM sr)"""
+
+BUILD_CITY_SLICE_SQL = f"""WITH {DEFAULT_KEYS_CTE}
+    SELECT business_id, name, city, state, {Q.city_key()} AS city_state, postal_code, latitude, longitude, stars, review_count,
+      is_open, categories,
+      CASE WHEN regexp_matches(attributes['RestaurantsPriceRange2'], '^[0-9]+$') THEN TRY_CAST(attributes['RestaurantsPriceRange2'] AS BIGINT) END AS price_range
+    FROM businesses WHERE business_id IN (SELECT business_id FROM sb)"""
+
+CHOOSE_CITY_SLICE_SQL = f"""WITH bk AS (SELECT business_id, {Q.city_key()} AS city_state FROM businesses),
+    c AS (SELECT city_state, {", ".join(f"count(*) FILTER (WHERE r.stars = {s}) AS c{s}" for s in STARS)}, count(*) AS n
+      FROM reviews r JOIN bk USING (business_id) GROUP BY city_state),
+    t AS (SELECT city_state, count(*) AS t FROM tips JOIN bk USING (business_id) GROUP BY city_state),
+    cand AS (SELECT c.*, coalesce(t.t, 0) AS t FROM c LEFT JOIN t USING (city_state) WHERE n >= 100000 AND coalesce(t.t, 0) >= 5000),
+    pools AS (
+      SELECT a.city_state || ' + ' || b.city_state AS cities, 2 AS n_cities, {", ".join(f"a.c{s} + b.c{s} AS c{s}" for s in STARS)}, a.t + b.t AS tips
+      FROM cand a JOIN cand b ON a.city_state < b.city_state
+      UNION ALL
+      SELECT a.city_state || ' + ' || b.city_state || ' + ' || d.city_state, 3, {", ".join(f"a.c{s} + b.c{s} + d.c{s}" for s in STARS)}, a.t + b.t + d.t
+      FROM cand a JOIN cand b ON a.city_state < b.city_state JOIN cand d ON b.city_state < d.city_state),
+    sc AS (SELECT cities, n_cities, c1 + c2 + c3 + c4 + c5 AS total, tips,
+      -({" + ".join(f"CASE WHEN c{s} > 0 THEN (c{s} / (c1 + c2 + c3 + c4 + c5)) * ln(c{s} / (c1 + c2 + c3 + c4 + c5)) ELSE 0 END" for s in STARS)}) / ln(5) AS h,
+      (c1 + c2) / (c1 + c2 + c3 + c4 + c5) AS neg_share FROM pools)
+    SELECT cities, CAST(n_cities AS INTEGER) AS n_cities, CAST(total AS BIGINT) AS total_reviews, CAST(tips AS BIGINT) AS total_tips,
+      round_even(h, 4) AS entropy, neg_share,
+      CAST(row_number() OVER (ORDER BY tips DESC, abs(total - 600000), cities) AS INTEGER) AS rank
+    FROM sc WHERE total BETWEEN 400000 AND 700000 AND tips >= 10000 AND h >= 0.87"""
