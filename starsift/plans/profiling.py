@@ -389,6 +389,12 @@ def approx_length_quantiles(spark: SparkSession, base: str, probs=(0.5, 0.9, 0.9
         .select(F.col("z.prob").alias("prob"), F.col("z.v").cast("bigint").alias("words"))
 
 
+def _clip_words(text: str, cap: int):
+    """Word count capped at ``cap``; null text stays null (``least`` alone would turn it into the cap)."""
+    w = X.word_count(text)
+    return F.when(w.isNotNull(), F.least(w, F.lit(cap)))
+
+
 def value_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Equal-width histograms: business stars (20), user and business bias (40 each), review words (60, clipped at 600)."""
     b = _src(spark, base, "businesses")
@@ -398,7 +404,7 @@ def value_histograms(spark: SparkSession, base: str) -> DataFrame:
         S.histogram(b.select(F.lit("business_stars").alias("series"), F.col("stars").alias("v")), "v", 20, "series"),
         S.histogram(bias.filter(F.col("entity") == "user").select(F.lit("user_bias").alias("series"), F.col("bias").alias("v")), "v", 40, "series"),
         S.histogram(bias.filter(F.col("entity") == "business").select(F.lit("business_bias").alias("series"), F.col("bias").alias("v")), "v", 40, "series"),
-        S.histogram(r.select(F.lit("review_words").alias("series"), F.least(X.word_count("text"), F.lit(600)).alias("v")), "v", 60, "series"),
+        S.histogram(r.select(F.lit("review_words").alias("series"), _clip_words("text", 600).alias("v")), "v", 60, "series"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -564,3 +570,59 @@ LENGTH_QUANTILES_SQL = f"""WITH w AS (SELECT {Q.word_count()} AS w FROM reviews
 APPROX_REVIEWERS_PER_CITY_SQL = f"""WITH bk AS (SELECT business_id, {Q.city_key()} AS city_state FROM businesses)
     SELECT city_state, CAST(count(*) AS BIGINT) AS n_reviews, count(DISTINCT user_id)::DOUBLE AS approx_users
     FROM reviews JOIN bk USING (business_id) GROUP BY city_state"""
+
+
+def _null_profile_sql():
+    from starsift.sources.tables import SCHEMAS
+    parts = []
+    for t in ("businesses", "reviews", "reviewers", "tips"):
+        for f in SCHEMAS[t].fieldNames():
+            parts.append(f"SELECT '{t}' AS source, '{f}' AS column_name, count(*) FILTER (WHERE \"{f}\" IS NULL) / count(*) AS null_share FROM {t}")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE null_share > 0"
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _hist_sql(series: str, src: str, bins: int) -> str:
+    return f"""(WITH s AS ({src}), b AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / {bins} AS w FROM s WHERE v IS NOT NULL),
+      c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(floor((v - b.lo) / b.w) + 1, {bins}) END AS bin, count(*) AS n
+            FROM s, b WHERE v IS NOT NULL GROUP BY 1),
+      g AS (SELECT unnest(range(1, {bins} + 1)) AS bin, lo, w FROM b WHERE lo IS NOT NULL)
+      SELECT '{series}' AS series, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+        CAST(coalesce(c.n, 0) AS BIGINT) AS n FROM g LEFT JOIN c USING (bin))"""
+
+
+VALUE_HISTOGRAMS_SQL = f"""WITH rb AS ({RATING_BIAS_SQL}) """ + " UNION ALL ".join([
+    _hist_sql("business_stars", "SELECT stars::DOUBLE AS v FROM businesses", 20),
+    _hist_sql("user_bias", "SELECT bias AS v FROM rb WHERE entity = 'user'", 40),
+    _hist_sql("business_bias", "SELECT bias AS v FROM rb WHERE entity = 'business'", 40),
+    _hist_sql("review_words", f"SELECT CASE WHEN text IS NOT NULL THEN least({Q.word_count()}, 600) END::DOUBLE AS v FROM reviews", 60),
+])
+
+REVIEW_TIP_LENGTH_SQL = f"""WITH h AS ({_hist_sql("reviews", f"SELECT CASE WHEN text IS NOT NULL THEN least({Q.word_count()}, 200) END::DOUBLE AS v FROM reviews", 50)}
+      UNION ALL {_hist_sql("tips", f"SELECT CASE WHEN text IS NOT NULL THEN least({Q.word_count()}, 200) END::DOUBLE AS v FROM tips", 50)}),
+    cnt AS (SELECT 'reviews' AS series, count(*) AS c FROM reviews WHERE text IS NOT NULL
+      UNION ALL SELECT 'tips', count(*) FROM tips WHERE text IS NOT NULL),
+    med AS (SELECT CAST(trunc(quantile_cont({Q.word_count()}, 0.5)) AS BIGINT) AS m FROM tips WHERE text IS NOT NULL)
+    SELECT series, bin, lower, upper, CASE WHEN upper - lower = 0 THEN 1.0 ELSE n / (c * (upper - lower)) END AS density,
+      (SELECT m FROM med) AS tip_median FROM h JOIN cnt USING (series)"""
+
+
+def _box_sql(series: str, src: str) -> str:
+    return f"""(WITH s AS (SELECT grp, v FROM ({src}) WHERE v IS NOT NULL AND grp IS NOT NULL),
+      q AS (SELECT grp, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+            FROM s GROUP BY grp)
+      SELECT '{series}' AS series, q.grp::DOUBLE AS grp, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3,
+        min(CASE WHEN v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) THEN v END)::DOUBLE AS low_whisker,
+        max(CASE WHEN v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) THEN v END)::DOUBLE AS high_whisker,
+        CAST(count(*) FILTER (WHERE NOT (v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))) AS BIGINT) AS n_outside
+      FROM s JOIN q USING (grp) GROUP BY q.grp, q.n, q.q1, q.median, q.q3)"""
+
+
+BOX_STATS_SQL = " UNION ALL ".join([
+    _box_sql("stars_by_price", "SELECT CASE WHEN regexp_matches(attributes['RestaurantsPriceRange2'], '^[0-9]+$') "
+                               "THEN TRY_CAST(attributes['RestaurantsPriceRange2'] AS BIGINT) END AS grp, stars AS v FROM businesses"),
+    _box_sql("words_by_stars", f"SELECT stars AS grp, {Q.word_count()}::DOUBLE AS v FROM reviews"),
+    _box_sql("lex_by_stars", f"SELECT stars AS grp, {Q.lex()} AS v FROM reviews"),
+])

@@ -39,3 +39,34 @@ BASES = [b for b in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_DIR, b)
 def test_matches_reference_sql(spark, base, job, sql):
     path = os.path.join(DATA_DIR, base)
     assert_same(job(spark, path), duck(path), sql)
+
+
+MORE = [
+    (P.null_profile, P.NULL_PROFILE_SQL),
+    (P.value_histograms, P.VALUE_HISTOGRAMS_SQL),
+    (P.review_tip_length, P.REVIEW_TIP_LENGTH_SQL),
+    (P.box_stats, P.BOX_STATS_SQL),
+]
+
+
+@pytest.mark.parametrize("base", BASES)
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_reference_sql(spark, base, job, sql):
+    path = os.path.join(DATA_DIR, base)
+    assert_same(job(spark, path), duck(path), sql)
+
+
+def test_approx_length_quantiles_within_rank_error(spark):
+    from pyspark.sql import functions as F
+    from starsift.functions import text as X
+    from starsift.sources.tables import read_source
+    path = os.path.join(DATA_DIR, "sf0.01")
+    w = sorted(r[0] for r in read_source(spark, path, "reviews").select(X.word_count("text").alias("w"))
+               .filter(F.col("w").isNotNull()).collect())
+    n = len(w)
+    for r in P.approx_length_quantiles(spark, path).collect():
+        v, p = r["words"], r["prob"]
+        assert v in w
+        below = sum(1 for x in w if x < v) / n
+        at_or_below = sum(1 for x in w if x <= v) / n
+        assert below <= p + 0.001 and at_or_below >= p - 0.001
