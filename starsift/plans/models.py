@@ -243,7 +243,7 @@ def classifier_stages(kind: str, seed: int, use_business_id: bool = True, groups
                                              seed=seed, subsamplingRate=0.8, featureSubsetStrategy="sqrt")
         else:
             learner = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                                         regParam=setting, elasticNetParam=0.0, maxIter=100)
+                                         regParam=setting, elasticNetParam=0.0, maxIter=50)
         return fs + [learner]
     return make
 
@@ -260,7 +260,7 @@ def decode(pred: DataFrame) -> DataFrame:
 
 def fit_classifier(ri: RatingInputs, kind: str = "logistic", seed: int = 42, use_business_id: bool = True, groups=None):
     t = with_class_label(ri.table)
-    grid = [6, 10] if kind == "forest" else [0.001, 0.01, 0.1]
+    grid = [6, 10] if kind == "forest" else [0.003, 0.03]
     best = None
     for setting in grid:
         model = Pipeline(stages=classifier_stages(kind, seed, use_business_id, groups)(setting)).fit(_train(t))
