@@ -424,3 +424,33 @@ BUILD_TIME_FEATURES_SQL = f"""WITH {_rating_sql()},
     SELECT review_id, split, CAST(year AS INTEGER) AS year, CAST(is_weekend AS INTEGER) AS is_weekend,
       month_sin, month_cos, dow_sin, dow_cos, hour_sin, hour_cos,
       [{", ".join(f"coalesce({_z(c)}, 0.0)" for c in Z_COLUMNS)}] AS z FROM f"""
+
+
+def _num_sql(c):
+    x = f"CAST({c} AS DOUBLE)"
+    return f"ln(1 + {x})" if c in NUM_LOG else x
+
+
+def _category_list_sql():
+    from starsift.plans import sql as Q
+    return Q.category_list()
+
+
+Q_CATEGORY_LIST = _category_list_sql()
+
+FIT_RATING_ENCODERS_SQL = f"""WITH {_rating_sql()},
+    tr AS (SELECT * FROM ds WHERE split = 'train'),
+    cv AS (SELECT city_state, row_number() OVER (ORDER BY city_state) AS idx
+      FROM (SELECT DISTINCT city_state FROM tr WHERE city_state IS NOT NULL)),
+    bv AS (SELECT business_id, row_number() OVER (ORDER BY business_id) AS idx FROM (SELECT DISTINCT business_id FROM tr)),
+    bl AS (SELECT business_id, {Q_CATEGORY_LIST} AS cl FROM b),
+    catv AS (SELECT cat, row_number() OVER (ORDER BY cat) AS idx FROM (
+      SELECT cat FROM (SELECT unnest(cl) AS cat FROM bl WHERE business_id IN (SELECT business_id FROM tr))
+      GROUP BY cat HAVING count(*) >= 20)),
+    bp AS (SELECT business_id, unnest(cl) AS cat, unnest(range(len(cl))) AS pos FROM bl),
+    bc AS (SELECT business_id, list(idx ORDER BY pos)[1:10] AS ids FROM bp JOIN catv USING (cat) GROUP BY business_id),
+    z AS (SELECT ds.*, {", ".join(f"{_z(_num_sql(c), src='tr', where='true')} AS z_{c}" for c in NUM_COLUMNS)} FROM ds)
+    SELECT z.review_id, z.split, z.stars, CAST(coalesce(cv.idx, 0) AS INTEGER) AS city_idx, CAST(coalesce(bv.idx, 0) AS INTEGER) AS biz_idx,
+      CAST(coalesce(bc.ids, []) || list_transform(range(10 - len(coalesce(bc.ids, []))), lambda x: 0) AS INTEGER[]) AS cat_ids,
+      [{", ".join(f"coalesce(z_{c}, 0.0)" for c in NUM_COLUMNS)}] AS num
+    FROM z LEFT JOIN cv USING (city_state) LEFT JOIN bv USING (business_id) LEFT JOIN bc USING (business_id)"""

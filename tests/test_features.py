@@ -14,6 +14,7 @@ CASES = [
     (FT.collinear_pairs, FT.COLLINEAR_PAIRS_SQL),
     (FT.oov_rates, FT.OOV_RATES_SQL),
     (FT.build_time_features, FT.BUILD_TIME_FEATURES_SQL),
+    (FT.fit_rating_encoders, FT.FIT_RATING_ENCODERS_SQL),
     (M.baseline_rating_errors, M.BASELINE_RATING_ERRORS_SQL),
     (M.segment_report, M.SEGMENT_REPORT_SQL),
     (M.error_by_star, M.ERROR_BY_STAR_SQL),
