@@ -54,34 +54,40 @@ def mismatch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- vocabulary
 
-def row_terms(df: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(row, term) occurrences with stop words removed; the row key is a per-job row id."""
-    stop = df.sparkSession.createDataFrame([(w,) for w in stop_words], "term string")
-    keyed = df.select(F.monotonically_increasing_id().alias("row"), "stars", X.terms("text").alias("_terms"))
-    t = keyed.select("row", "stars", F.explode("_terms").alias("term"))
-    return t.join(F.broadcast(stop), "term", "left_anti")
+def _drop_stop(terms_df: DataFrame, stop_words: list[str]) -> DataFrame:
+    stop = terms_df.sparkSession.createDataFrame([(w,) for w in stop_words], "term string")
+    return terms_df.join(F.broadcast(stop), "term", "left_anti")
 
 
 def term_table(df: DataFrame, min_df: int, stop_words: list[str]) -> DataFrame:
-    per_row = row_terms(df, stop_words).groupBy("row", "term").agg(F.count(F.lit(1)).alias("c"), F.first("stars").alias("stars"))
-    return per_row, per_row.groupBy("term").agg(F.count(F.lit(1)).cast("bigint").alias("df"), F.sum("c").cast("bigint").alias("tf")) \
-        .filter(F.col("df") >= min_df)
+    """Per vocabulary term: df (rows containing it), tf (occurrences), and occurrences in positive and negative rows.
+
+    Document frequency comes from each row's distinct terms, occurrence counts
+    from all terms; both aggregate by term with map-side combining, so no
+    (row, term) pairs are shuffled.
+    """
+    t = df.select("stars", X.terms("text").alias("_t"))
+    occ = _drop_stop(t.select("stars", F.explode("_t").alias("term")), stop_words).groupBy("term").agg(
+        F.count(F.lit(1)).alias("tf"),
+        F.count_if(F.col("stars") >= 4).alias("pos"),
+        F.count_if(F.col("stars") <= 2).alias("neg"))
+    docs = _drop_stop(t.select(F.explode(F.array_distinct("_t")).alias("term")), stop_words) \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return docs.filter(F.col("df") >= min_df).join(occ, "term").select(
+        "term", F.col("df").cast("bigint"), F.col("tf").cast("bigint"), "pos", "neg")
 
 
 def term_counts(spark: SparkSession, base: str, min_df: int = 20, stop_words: list[str] | None = None) -> DataFrame:
     """Terms (2+ word characters, lower-cased, stop words removed) in at least min_df reviews, with df and tf."""
     stop = english_stop_words() if stop_words is None else stop_words
-    return term_table(_reviews(spark, base).select("text", "stars"), min_df, stop)[1]
+    return term_table(_reviews(spark, base).select("text", "stars"), min_df, stop).select("term", "df", "tf")
 
 
 def distinctive_terms(spark: SparkSession, base: str, k: int = 15, min_df: int = 20,
                       stop_words: list[str] | None = None) -> DataFrame:
     """Vocabulary terms most over-represented in positive (4-5 star) versus negative (1-2 star) reviews."""
     stop = english_stop_words() if stop_words is None else stop_words
-    per_row, vocab = term_table(_reviews(spark, base).select("text", "stars"), min_df, stop)
-    occ = per_row.join(vocab.select("term"), "term").groupBy("term").agg(
-        F.sum(F.when(F.col("stars") >= 4, F.col("c")).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col("stars") <= 2, F.col("c")).otherwise(0)).alias("neg"))
+    occ = term_table(_reviews(spark, base).select("text", "stars"), min_df, stop)
     w = Window.partitionBy()
     diff = occ.select("term", (F.coalesce(F.try_divide(F.col("pos"), F.sum("pos").over(w)), F.lit(0.0))
                                - F.coalesce(F.try_divide(F.col("neg"), F.sum("neg").over(w)), F.lit(0.0))).alias("diff"))
