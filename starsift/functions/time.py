@@ -26,9 +26,9 @@ def seconds_between(start, end) -> Column:
 
 
 def whole_days_between(start, end) -> Column:
-    """Completed 24-hour periods from ``start`` to ``end``, at least 0."""
+    """Completed 24-hour periods from ``start`` to ``end``, at least 0; null when either is null."""
     secs = seconds_between(start, end)
-    return F.greatest(F.floor(secs / 86400), F.lit(0)).cast("bigint")
+    return F.when(secs.isNotNull(), F.greatest(F.floor(secs / 86400), F.lit(0))).cast("bigint")
 
 
 def calendar_columns(ts) -> dict[str, Column]:

@@ -161,3 +161,27 @@ def pairwise_pearson(df: DataFrame, cols: list[str]) -> DataFrame:
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(F.element_at(names, F.col("a") + 1).alias("feature_a"),
                        F.element_at(names, F.col("b") + 1).alias("feature_b"), r.alias("r"))
+
+
+def sorted_running_sums(df: DataFrame, order: str, cols: list[str], descending: bool = False,
+                        inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Running sums of ``cols`` in ``order`` (values unique), as a distributed prefix sum.
+
+    Rows are range-partitioned on ``order`` and staged, each partition's totals
+    are summed on a table of one row per partition, and the exact running sums
+    are finished inside each partition.  No task ever sees more than one range.
+    Adds ``run_<col>`` for every column.
+    """
+    from starsift.operators.staging import stage
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    parted = stage(df.repartitionByRange(n, key).withColumn("_pid", F.spark_partition_id()))
+    totals = parted.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    frame = (Window.partitionBy("_pid").orderBy(key)
+             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    out = parted.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(frame), F.lit(0))).alias(f"run_{c}") for c in cols])
+    return out

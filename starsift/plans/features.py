@@ -283,9 +283,9 @@ def warm_cold_of(data: DataFrame) -> DataFrame:
     test = data.filter(F.col("split") == "test").select("review_id", "user_id", "business_id")
     flags = test.join(tu, test["user_id"] == tu["_u"], "left").join(tb, test["business_id"] == tb["_b"], "left") \
         .select("review_id", F.col("_u").isNotNull().alias("warm_user"), F.col("_b").isNotNull().alias("warm_business"))
-    w = Window.partitionBy()
-    return flags.select("*", F.avg((~F.col("warm_user")).cast("double")).over(w).alias("cold_user_share"),
-                        F.avg((~F.col("warm_business")).cast("double")).over(w).alias("cold_business_share"))
+    shares = flags.agg(F.avg((~F.col("warm_user")).cast("double")).alias("cold_user_share"),
+                       F.avg((~F.col("warm_business")).cast("double")).alias("cold_business_share"))
+    return flags.crossJoin(shares)
 
 
 def warm_cold_shares(spark: SparkSession, base: str, keys=None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.stats import sorted_running_sums
 from starsift.plans.features import warm_cold_of
 from starsift.plans.rating import rating_dataset
 
@@ -153,8 +154,7 @@ def score_table(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
 def roc_auc_of(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     """Exact AUC over distinct scores, ties counting one half; null when a class is empty."""
     s = score_table(df, y, p)
-    w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = s.select("score", "pos", "neg", F.coalesce(F.sum("neg").over(w), F.lit(0)).alias("neg_below"))
+    ranked = sorted_running_sums(s, "score", ["neg"], inclusive=False).withColumnRenamed("run_neg", "neg_below")
     agg = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                      F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("area"))
     return agg.select(F.coalesce("P", F.lit(0)).cast("bigint").alias("n_pos"), F.coalesce("N", F.lit(0)).cast("bigint").alias("n_neg"),
@@ -164,11 +164,11 @@ def roc_auc_of(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
 def roc_curve_of(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     """FPR and TPR at every distinct score threshold (score >= t flagged); collinear points kept."""
     s = score_table(df, y, p)
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy()
-    return s.select(F.col("score").alias("threshold"),
-                    F.try_divide(F.sum("neg").over(w).cast("double"), F.sum("neg").over(tot)).alias("fpr"),
-                    F.try_divide(F.sum("pos").over(w).cast("double"), F.sum("pos").over(tot)).alias("tpr"))
+    run = sorted_running_sums(s, "score", ["neg", "pos"], descending=True)
+    tot = s.agg(F.sum("neg").alias("_N"), F.sum("pos").alias("_P"))
+    return run.crossJoin(tot).select(F.col("score").alias("threshold"),
+                                     F.try_divide(F.col("run_neg").cast("double"), F.col("_N")).alias("fpr"),
+                                     F.try_divide(F.col("run_pos").cast("double"), F.col("_P")).alias("tpr"))
 
 
 def threshold_sweep_of(df: DataFrame, thresholds=(0.5, 0.7, 0.8, 0.9), y: str = "y", p: str = "p") -> DataFrame:

@@ -88,9 +88,10 @@ def distinctive_terms(spark: SparkSession, base: str, k: int = 15, min_df: int =
     """Vocabulary terms most over-represented in positive (4-5 star) versus negative (1-2 star) reviews."""
     stop = english_stop_words() if stop_words is None else stop_words
     occ = term_table(_reviews(spark, base).select("text", "stars"), min_df, stop)
-    w = Window.partitionBy()
-    diff = occ.select("term", (F.coalesce(F.try_divide(F.col("pos"), F.sum("pos").over(w)), F.lit(0.0))
-                               - F.coalesce(F.try_divide(F.col("neg"), F.sum("neg").over(w)), F.lit(0.0))).alias("diff"))
+    totals = occ.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    diff = occ.crossJoin(totals).select(
+        "term", (F.coalesce(F.try_divide(F.col("pos"), F.col("_P")), F.lit(0.0))
+                 - F.coalesce(F.try_divide(F.col("neg"), F.col("_N")), F.lit(0.0))).alias("diff"))
     top = diff.orderBy(F.col("diff").desc(), "term").limit(k)
     bottom = diff.orderBy(F.col("diff").asc(), "term").limit(k)
     return top.select(F.lit("positive").alias("side"),
