@@ -57,3 +57,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partitioning settings for an input of ``input_bytes`` on ``executor_cores`` cores in total.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each (so a
+    task's data fits executor memory), with at least two waves of tasks;
+    adaptive execution then coalesces small shuffle partitions at run time
+    and splits skewed ones.
+    """
+    shuffle = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
