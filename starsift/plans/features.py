@@ -98,17 +98,30 @@ def encode(data: DataFrame, business: DataFrame, state: EncoderState) -> DataFra
                     pad_ids(F.col("ids"), N_CATEGORY_SLOTS).alias("cat_ids"), num.alias("num"))
 
 
+def save_encoder_state(state: EncoderState, out: str) -> None:
+    """Write vocabularies and the number scaler as tables under ``out``."""
+    spark = state.city_vocab.sparkSession
+    write_table(state.city_vocab, f"{out}/city_vocab")
+    write_table(state.biz_vocab, f"{out}/business_vocab")
+    write_table(state.cat_vocab, f"{out}/category_vocab")
+    write_table(spark.createDataFrame([(k, m, s) for k, (m, s) in state.scaler.items()],
+                                      "column string, mean double, scale double"), f"{out}/num_scaler")
+
+
+def load_encoder_state(spark: SparkSession, path: str) -> EncoderState:
+    """Read encoder state written by ``save_encoder_state``; encoding with it never refits."""
+    scaler = {r["column"]: (r["mean"], r["scale"]) for r in spark.read.parquet(f"{path}/num_scaler").collect()}
+    return EncoderState(spark.read.parquet(f"{path}/city_vocab"), spark.read.parquet(f"{path}/business_vocab"),
+                        spark.read.parquet(f"{path}/category_vocab"), scaler)
+
+
 def encoded_inputs(spark: SparkSession, base: str, keys=None, out: str | None = None):
     data, _ = rating_dataset(spark, base, keys)
     business = slicing.cut_slice(spark, base, keys)["business"]
     state = fit_encoders(data, business)
     enc = encode(data, business, state)
     if out:
-        write_table(state.city_vocab, f"{out}/city_vocab")
-        write_table(state.biz_vocab, f"{out}/business_vocab")
-        write_table(state.cat_vocab, f"{out}/category_vocab")
-        write_table(spark.createDataFrame([(k, m, s) for k, (m, s) in state.scaler.items()],
-                                          "column string, mean double, scale double"), f"{out}/num_scaler")
+        save_encoder_state(state, out)
         report = feature_report(enc, state)
         if not all(r["passed"] for r in report.collect()):
             raise ValueError("encoded inputs failed validation")

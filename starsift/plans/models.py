@@ -35,29 +35,30 @@ BIZ_NUM = ["biz_avg_stars", "biz_review_count", "is_open", "price_range", "price
 @dataclass
 class RatingInputs:
     table: DataFrame
-    n_city: int
-    n_biz: int
-    n_cat: int
+    encoders: FT.EncoderState
     train_mean: float
     data: DataFrame
 
 
+def expand_encoded(enc: DataFrame) -> DataFrame:
+    """Encoded rows with the 15 numbers as columns and the category ids as string tokens."""
+    for i, c in enumerate(FT.NUM_COLUMNS):
+        enc = enc.withColumn(f"n_{c}", F.col("num")[i])
+    return enc.withColumn("cat_tokens", F.transform(F.filter("cat_ids", lambda x: x > 0), lambda x: x.cast("string")))
+
+
 def rating_inputs(spark: SparkSession, base: str, keys=None) -> RatingInputs:
     """One row per review: ids, split, stars, encoded inputs, calendar columns, year z-score and scaled priors."""
     data, enc, state = FT.encoded_inputs(spark, base, keys)
     times, _, _ = FT.time_features_of(data)
     priors, _ = FT.scaled_priors_of(data, FT.priors_of(data))
+    enc = stage(enc)
+    FT.assert_one_to_one(enc.select("review_id"), times.select("review_id"), "review_id")
     t = enc.join(times.select("review_id", *CALENDAR, F.col("z")[len(FT.Z_COLUMNS) - 1].alias("year_z")), "review_id") \
         .join(priors, "review_id")
-    for i, c in enumerate(FT.NUM_COLUMNS):
-        t = t.withColumn(f"n_{c}", F.col("num")[i])
-    t = stage(t.withColumn("is_val", F.col("split") == "val")
-              .withColumn("cat_tokens", F.transform(F.filter("cat_ids", lambda x: x > 0), lambda x: x.cast("string"))))
-    n_city = state.city_vocab.count()
-    n_biz = state.biz_vocab.count()
-    n_cat = state.cat_vocab.count()
+    t = stage(expand_encoded(t).withColumn("is_val", F.col("split") == "val"))
     g = t.filter(F.col("split") == "train").agg(F.avg("stars")).first()[0]
-    return RatingInputs(t, n_city, n_biz, n_cat, g, data)
+    return RatingInputs(t, state, g, data)
 
 
 def _num(cols):
@@ -258,14 +259,15 @@ def decode(pred: DataFrame) -> DataFrame:
         .withColumn("predicted_class", argmax_class(F.col("probs")))
 
 
-def fit_classifier(ri: RatingInputs, kind: str = "logistic", seed: int = 42, use_business_id: bool = True, groups=None):
+def fit_classifier(ri: RatingInputs, kind: str = "logistic", seed: int = 42, use_business_id: bool = True, groups=None,
+                   grid=None):
     t = with_class_label(ri.table)
-    grid = [6, 10] if kind == "forest" else [0.003, 0.03]
+    grid = grid or ([6, 10] if kind == "forest" else [0.003, 0.03])
     best = None
     for setting in grid:
         model = Pipeline(stages=classifier_stages(kind, seed, use_business_id, groups)(setting)).fit(_train(t))
         pred = decode(model.transform(_eval_rows(t)))
-        score = rmse_of(pred, "val", "expected")
+        score = rmse_of(pred, "val", "expected") if len(grid) > 1 else 0.0
         if best is None or score < best[1]:
             best = (model, score, setting)
     return best[0], best[2]
@@ -286,8 +288,10 @@ def ensemble_predictions(ri: RatingInputs, seeds=SEEDS):
     validation RMSE is strictly lower."""
     t = with_class_label(ri.table)
     preds, models = [], []
+    depth = None
     for s in seeds:
-        model, _ = fit_classifier(ri, "forest", s)
+        # The tree depth is chosen on validation with the first seed and reused for the others.
+        model, depth = fit_classifier(ri, "forest", s, grid=None if depth is None else [depth])
         models.append(model)
         p = decode(model.transform(_eval_rows(t))).select("review_id", "split", "stars", F.col("expected").alias(f"p{s}"))
         preds.append(p)

@@ -34,3 +34,13 @@ def test_feature_checks_pass(spark):
     rows = {r["check"]: r for r in FT.feature_checks(spark, os.path.join(DATA_DIR, "sf0.01")).collect()}
     assert set(rows) == {"null_inputs", "index_range", "one_city", "train_mean", "train_sd"}
     assert all(r["passed"] for r in rows.values())
+
+
+def test_saved_encoder_state_reproduces_encoding(spark, tmp_path):
+    from starsift.plans import slicing
+    path = os.path.join(DATA_DIR, "sf0.01")
+    data, enc, state = FT.encoded_inputs(spark, path)
+    FT.save_encoder_state(state, str(tmp_path))
+    again = FT.encode(data, slicing.cut_slice(spark, path, None)["business"], FT.load_encoder_state(spark, str(tmp_path)))
+    from conftest import rows_of
+    assert rows_of(again) == rows_of(enc)
