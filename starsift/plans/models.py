@@ -52,7 +52,6 @@ def rating_inputs(spark: SparkSession, base: str, keys=None) -> RatingInputs:
     data, enc, state = FT.encoded_inputs(spark, base, keys)
     times, _, _ = FT.time_features_of(data)
     priors, _ = FT.scaled_priors_of(data, FT.priors_of(data))
-    enc = stage(enc)
     FT.assert_one_to_one(enc.select("review_id"), times.select("review_id"), "review_id")
     t = enc.join(times.select("review_id", *CALENDAR, F.col("z")[len(FT.Z_COLUMNS) - 1].alias("year_z")), "review_id") \
         .join(priors, "review_id")
@@ -244,7 +243,7 @@ def classifier_stages(kind: str, seed: int, use_business_id: bool = True, groups
                                              seed=seed, subsamplingRate=0.8, featureSubsetStrategy="sqrt")
         else:
             learner = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                                         regParam=setting, elasticNetParam=0.0, maxIter=50)
+                                         regParam=setting, elasticNetParam=0.0, maxIter=30)
         return fs + [learner]
     return make
 
