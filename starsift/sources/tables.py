@@ -96,18 +96,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
 def read_source(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one Parquet table under ``base`` with its declared schema.
+    """Scan one table under ``base`` with its declared schema.
 
-    A missing optional table (tips) gives an empty frame of the right shape.
+    ``<name>.parquet`` is read when present, else the raw JSON Lines export
+    ``<name>.json``.  A missing optional table (tips) gives an empty frame of
+    the right shape.
     """
     schema = SCHEMAS[name]
     try:
         df = spark.read.schema(schema).parquet(table_path(base, name))
     except Exception as err:
-        if name in REQUIRED or "PATH_NOT_FOUND" not in str(err):
+        if not _missing(err):
             raise
-        df = spark.createDataFrame([], schema)
+        try:
+            df = read_raw(spark, f"{base.rstrip('/')}/{name}.json", name)
+        except Exception as err2:
+            if name in REQUIRED or not _missing(err2):
+                raise
+            df = spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df
 
 

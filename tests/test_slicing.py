@@ -45,3 +45,19 @@ def test_written_slice_tables(spark, tmp_path):
         assert os.path.isdir(os.path.join(out, t))
     m = spark.read.parquet(os.path.join(out, "manifest")).collect()[0]
     assert m["n_business"] == biz.count() and m["n_cities"] == 3
+
+
+def test_slice_from_raw_json_equals_parquet(spark, tmp_path):
+    """Raw JSON Lines exports (written here from the Parquet tables) cut to the same slice."""
+    from conftest import rows_of
+    path = os.path.join(DATA_DIR, "sf0.001")
+    raw = tmp_path / "raw"
+    for t in ("businesses", "reviews", "reviewers"):
+        spark.read.parquet(os.path.join(path, f"{t}.parquet")).write.json(str(raw / f"{t}.json"))
+    keys = SL.default_keys(spark, path)
+    from_parquet = SL.build_city_slice(spark, path, keys, out=str(tmp_path / "a"))
+    from_json = SL.build_city_slice(spark, str(raw), keys, out=str(tmp_path / "b"))
+    assert rows_of(from_json) == rows_of(from_parquet)
+    for t in ("reviews", "users", "manifest"):
+        assert rows_of(spark.read.parquet(str(tmp_path / "b" / t))) == rows_of(spark.read.parquet(str(tmp_path / "a" / t)))
+    assert spark.read.parquet(str(tmp_path / "b" / "tips")).count() == 0
