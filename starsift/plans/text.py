@@ -111,8 +111,8 @@ def aspect_mentions(df: DataFrame, text: str = "text") -> DataFrame:
 
 def aspect_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per aspect: share of review rows mentioning it and their mean stars."""
-    r = _reviews(spark, base).select("stars", "text")
-    cols = {a: X.mentions("text", w) for a, w in X.ASPECTS.items()}
+    r = _reviews(spark, base).select("stars", *[X.mentions("text", w).alias(f"f_{a}") for a, w in X.ASPECTS.items()])
+    cols = {a: F.col(f"f_{a}") for a in X.ASPECTS}
     row = r.agg(F.count(F.lit(1)).alias("_n"),
                 *[F.count_if(c).alias(f"m_{a}") for a, c in cols.items()],
                 *[F.avg(F.when(c, F.col("stars"))).alias(f"s_{a}") for a, c in cols.items()])
