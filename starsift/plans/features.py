@@ -467,3 +467,30 @@ FIT_RATING_ENCODERS_SQL = f"""WITH {_rating_sql()},
       CAST(coalesce(bc.ids, []) || list_transform(range(10 - len(coalesce(bc.ids, []))), lambda x: 0) AS INTEGER[]) AS cat_ids,
       [{", ".join(f"coalesce(z_{c}, 0.0)" for c in NUM_COLUMNS)}] AS num
     FROM z LEFT JOIN cv USING (city_state) LEFT JOIN bv USING (business_id) LEFT JOIN bc USING (business_id)"""
+
+
+def correlation_matrix(spark: SparkSession, base: str, keys=None) -> DataFrame:
+    """Pairwise-complete Pearson r for every pair of rating features on train rows (null for a constant side)."""
+    data, _ = rating_dataset(spark, base, keys)
+    feats = feature_columns(data)
+    wide = _train(data).select(*[e.alias(k) for k, e in feats.items()])
+    return pairwise_pearson(wide, list(feats))
+
+
+def split_balance(spark: SparkSession, base: str, keys=None) -> DataFrame:
+    """Rows, share and mean stars per time split of the rating dataset."""
+    data, _ = rating_dataset(spark, base, keys)
+    per = data.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg("stars").alias("mean_stars"))
+    tot = per.agg(F.sum("n").alias("_t"))
+    return per.crossJoin(tot).select("split", F.col("n").cast("bigint"), (F.col("n") / F.col("_t")).alias("share"),
+                                     "mean_stars")
+
+
+CORRELATION_MATRIX_SQL = COLLINEAR_PAIRS_SQL.replace(
+    "SELECT feature_a, feature_b, r, abs(r) AS abs_r FROM c WHERE abs(r) > 0.7",
+    "SELECT feature_a, feature_b, r FROM c").replace(
+    "WHERE a.v IS NOT NULL AND b.v IS NOT NULL), ", "WHERE a.v IS NOT NULL AND b.v IS NOT NULL), ")
+
+SPLIT_BALANCE_SQL = f"""WITH {_rating_sql()}
+    SELECT split, CAST(count(*) AS BIGINT) AS n, count(*) / sum(count(*)) OVER () AS share, avg(stars) AS mean_stars
+    FROM ds GROUP BY split"""

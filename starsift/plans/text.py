@@ -400,3 +400,19 @@ CLEANED_BUSINESS_RATING_SQL = f"""WITH u AS {Q.UNIQUE_REVIEWS},
     SELECT business_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(l.stars) AS raw_mean, CAST(count(*) FILTER (WHERE suspect) AS BIGINT) AS n_suspect,
       avg(CASE WHEN NOT suspect THEN l.stars END) AS cleaned_mean, any_value(b.listed) AS listed_stars
     FROM l LEFT JOIN (SELECT business_id, stars AS listed FROM businesses) b USING (business_id) GROUP BY business_id"""
+
+
+def mismatch_histogram(spark: SparkSession, base: str, bins: int = 40) -> DataFrame:
+    """Equal-width histogram (40 bins) of the text-tone versus stars distance over stored reviews with stars."""
+    from starsift.operators.stats import histogram
+    r = lexicon_scores(spark, base).filter(F.col("stars").isNotNull())
+    return histogram(r.select(F.lit("mismatch").alias("series"), F.col("mismatch").alias("v")), "v", bins, "series") \
+        .select("bin", "lower", "upper", "n")
+
+
+def _mismatch_hist_sql():
+    from starsift.plans.profiling import _hist_sql
+    return f"""SELECT bin, lower, upper, n FROM {_hist_sql("mismatch", f"SELECT abs((stars - 3) / 2 - {Q.lex()}) AS v FROM reviews WHERE stars IS NOT NULL", 40)}"""
+
+
+MISMATCH_HISTOGRAM_SQL = _mismatch_hist_sql()

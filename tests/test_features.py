@@ -44,3 +44,11 @@ def test_saved_encoder_state_reproduces_encoding(spark, tmp_path):
     again = FT.encode(data, slicing.cut_slice(spark, path, None)["business"], FT.load_encoder_state(spark, str(tmp_path)))
     from conftest import rows_of
     assert rows_of(again) == rows_of(enc)
+
+
+@pytest.mark.parametrize("base", BASES)
+@pytest.mark.parametrize("job,sql", [(FT.correlation_matrix, FT.CORRELATION_MATRIX_SQL),
+                                     (FT.split_balance, FT.SPLIT_BALANCE_SQL)], ids=["corr_matrix", "split_balance"])
+def test_more_match_reference_sql(spark, base, job, sql):
+    path = os.path.join(DATA_DIR, base)
+    assert_same(job(spark, path), duck(path), sql)

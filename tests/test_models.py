@@ -139,3 +139,14 @@ def test_tip_labels_follow_tone(spark):
     assert pos.filter(F.col("sentiment") == 2).count() >= 0.8 * pos.count()
     assert neg.filter(F.col("sentiment") == 0).count() >= 0.6 * neg.count()
     assert tips.filter(F.col("text").isNull() | (F.length("text") == 0)).filter(F.col("sentiment").isNotNull()).count() == 0
+
+
+def test_detector_histograms_integrate_to_one(spark):
+    rows = TM.detector_probability_histogram(spark, BASE).collect()
+    for label in (0, 1):
+        part = [r for r in rows if r["label"] == label]
+        assert len(part) == 40
+        assert sum(r["density"] * (r["upper"] - r["lower"]) for r in part) == pytest.approx(1.0)
+    corrupt = sum(r["n"] * (r["lower"] + r["upper"]) / 2 for r in rows if r["label"] == 1) / sum(r["n"] for r in rows if r["label"] == 1)
+    clean = sum(r["n"] * (r["lower"] + r["upper"]) / 2 for r in rows if r["label"] == 0) / sum(r["n"] for r in rows if r["label"] == 0)
+    assert corrupt > clean

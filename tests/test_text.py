@@ -39,3 +39,9 @@ def test_small_sample_is_exact_and_seeded(spark):
     a = {r[0] for r in TX.review_sample(spark, path, n=100).select("review_id").collect()}
     b = {r[0] for r in TX.review_sample(spark, path, n=100, purpose="other").select("review_id").collect()}
     assert len(a) == 100 and len(b) == 100 and a != b
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_mismatch_histogram(spark, base):
+    path = os.path.join(DATA_DIR, base)
+    assert_same(TX.mismatch_histogram(spark, path), duck(path), TX.MISMATCH_HISTOGRAM_SQL)
