@@ -8,7 +8,9 @@ from starsift.plans import trends as TR
 BASES = [b for b in ("sf0.01", "odd") if os.path.isdir(os.path.join(DATA_DIR, b))]
 CASES = [(TR.review_votes_by_year, TR.REVIEW_VOTES_BY_YEAR_SQL),
          (TR.business_rating_drift, TR.BUSINESS_RATING_DRIFT_SQL),
-         (TR.feed_arrival_lag, TR.FEED_ARRIVAL_LAG_SQL)]
+         (TR.feed_arrival_lag, TR.FEED_ARRIVAL_LAG_SQL),
+         (TR.city_rating_trend, TR.CITY_RATING_TREND_SQL),
+         (TR.repeat_visit_ratings, TR.REPEAT_VISIT_RATINGS_SQL)]
 
 
 @pytest.mark.parametrize("base", BASES)
