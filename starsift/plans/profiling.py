@@ -371,6 +371,30 @@ def vote_correlation(spark: SparkSession, base: str) -> DataFrame:
     return long.select("feature", "r", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def elite_reviewer_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews by elite reviewers (at least one elite year), regular reviewers and authors missing from the
+    reviewer table: distinct authors, reviews, mean stars, share of 1-2 stars and mean useful votes.
+
+    Reviews are collapsed to one row per id and summed per author before the
+    join, so a prolific author adds one row per task to the shuffle.  An
+    author listed more than once counts as elite if any listing has an elite year.
+    """
+    from starsift.operators.dedupe import unique_reviews
+    r = unique_reviews(_src(spark, base, "reviews").select(
+        "review_id", "user_id", "business_id", "date", "stars", "text", "useful"))
+    per_user = r.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("stars").alias("ns"), F.sum("stars").alias("ss"),
+        F.count_if(F.col("stars") <= 2).alias("nlow"), F.count("useful").alias("nu"), F.sum("useful").alias("su"))
+    elite = _src(spark, base, "reviewers").groupBy("user_id").agg(F.max(B.n_elite_years("elite")).alias("e"))
+    group = F.when(F.col("e").isNull(), "unknown").when(F.col("e") > 0, "elite").otherwise("regular")
+    return per_user.join(elite, "user_id", "left").groupBy(group.alias("reviewer_group")).agg(
+        F.count("user_id").cast("bigint").alias("n_reviewers"),
+        F.sum("n").cast("bigint").alias("n_reviews"),
+        F.try_divide(F.sum("ss"), F.sum("ns")).alias("mean_stars"),
+        F.try_divide(F.sum("nlow").cast("double"), F.sum("ns")).alias("low_share"),
+        F.try_divide(F.sum("su").cast("double"), F.sum("nu")).alias("mean_useful"))
+
+
 # ---------------------------------------------------------------- lengths
 
 def length_quantiles(spark: SparkSession, base: str, probs=(0.5, 0.9, 0.95, 0.99)) -> DataFrame:
@@ -626,3 +650,14 @@ BOX_STATS_SQL = " UNION ALL ".join([
     _box_sql("words_by_stars", f"SELECT stars AS grp, {Q.word_count()}::DOUBLE AS v FROM reviews"),
     _box_sql("lex_by_stars", f"SELECT stars AS grp, {Q.lex()} AS v FROM reviews"),
 ])
+
+ELITE_REVIEWER_RATINGS_SQL = f"""WITH u AS {Q.UNIQUE_REVIEWS},
+    e AS (SELECT user_id, max(CASE WHEN elite IS NULL OR elite = '' THEN 0 ELSE len(string_split(elite, ',')) END) AS e
+          FROM reviewers GROUP BY user_id),
+    j AS (SELECT u.user_id, u.stars, u.useful,
+            CASE WHEN e.e IS NULL THEN 'unknown' WHEN e.e > 0 THEN 'elite' ELSE 'regular' END AS reviewer_group
+          FROM u LEFT JOIN e ON u.user_id = e.user_id)
+    SELECT reviewer_group, CAST(count(DISTINCT user_id) AS BIGINT) AS n_reviewers, CAST(count(*) AS BIGINT) AS n_reviews,
+      avg(stars) AS mean_stars, count(*) FILTER (WHERE stars <= 2) / nullif(count(stars), 0) AS low_share,
+      avg(useful) AS mean_useful
+    FROM j GROUP BY reviewer_group"""

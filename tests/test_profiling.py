@@ -46,6 +46,7 @@ MORE = [
     (P.value_histograms, P.VALUE_HISTOGRAMS_SQL),
     (P.review_tip_length, P.REVIEW_TIP_LENGTH_SQL),
     (P.box_stats, P.BOX_STATS_SQL),
+    (P.elite_reviewer_ratings, P.ELITE_REVIEWER_RATINGS_SQL),
 ]
 
 
