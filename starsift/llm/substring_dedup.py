@@ -163,35 +163,47 @@ def repeated_ranges(texts: DataFrame, cell: int = CELL) -> DataFrame:
         types = (pa.int64(),) * 4 + (pa.int32(),) * 2 + (pa.bool_(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["anchor", "k1", "k2", "start", "n", "lead", "known", "piece"])
 
-    cuts = keep(texts.select("k1", "k2", "text").mapInArrow(cut, "anchor long, k1 long, k2 long, start long, n int, lead int, known boolean, piece binary"), "pieces")
+    cuts = texts.select("k1", "k2", "text").mapInArrow(cut, "anchor long, k1 long, k2 long, start long, n int, lead int, known boolean, piece binary")
     large = anchors.filter(F.col("n") > cell).withColumn("grid", F.ceil(F.col("n") / cell).cast("int")).select("anchor", "grid")
     own = F.pmod(F.xxhash64("k1", "start"), F.col("grid")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("grid") - 1), lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")))
-    dealt = (cuts.filter("piece IS NOT NULL").join(large, "anchor", "left").withColumn("grid", F.coalesce("grid", F.lit(1))).withColumn("own", own)
-             .withColumn("cell", F.explode(cells)).drop("grid", "own"))
+    cells = F.transform(F.when(F.col("piece").isNotNull(), F.sequence(F.lit(0), F.col("grid") - 1)).otherwise(F.array("own")),
+                        lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")))
+    dealt = (cuts.join(large, "anchor", "left").withColumn("grid", F.coalesce("grid", F.lit(1))).withColumn("own", own)
+             .withColumn("cell", F.explode(cells)).select("anchor", "cell.i", "cell.j", "k1", "k2", "start", "n", "lead", "known", "piece"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whole cells at a time, until their text fills a block."""
-        held: list[dict] = []
-        size, last = 0, None
+        """Whole cells at a time until their text fills a block, which never holds two cells of one anchor."""
+        held, size, last = [], 0, (None,)
         for batch in batches:
-            for row in batch.to_pylist():
-                group = (row["anchor"], row["cell"]["i"], row["cell"]["j"])
-                if size > BLOCK and group != last:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[:3] != last and (size > BLOCK or row[0] == last[0]):
                     yield marked(held)
                     held, size = [], 0
-                held.append(row)
-                size, last = size + len(row["piece"]), group
+                held.append(row[:1] + row[3:])
+                size, last = size + len(row[-1] or b""), row[:3]
         if held:
             yield marked(held)
 
-    def marked(rows: list[dict]) -> pa.RecordBatch:
-        found = repeated_windows([r["piece"] for r in rows], np.array([r["lead"] for r in rows]), np.array([r["n"] for r in rows]))
-        ranges = [(r["k1"], r["k2"], r["start"] + a, n) for r, marks in zip(rows, found) if not r["known"] for a, n in runs(marks)]
+    def marked(rows: list[tuple]) -> pa.RecordBatch:
+        """Repeated ranges of a block: whole pieces that occur twice, and windows shared by different pieces of an anchor."""
+        first: dict[bytes, int] = {}
+        known, differ = [row[6] for row in rows], {}
+        for i, (anchor, *_, piece) in enumerate(rows):
+            if piece is not None:
+                earlier = first.setdefault(piece, i)
+                if earlier < i:
+                    known[i] = known[earlier] = True
+                else:
+                    differ[anchor] = differ.get(anchor, 0) + 1
+        ranges = [(k1, k2, start, n) for (_, k1, k2, start, n, *_), all_of_it in zip(rows, known) if all_of_it]
+        compared = [i for i in first.values() if differ[rows[i][0]] > 1]
+        if compared:
+            found = repeated_windows([rows[i][7] for i in compared], np.array([rows[i][5] for i in compared]), np.array([rows[i][4] for i in compared]))
+            ranges += [(*rows[i][1:3], rows[i][3] + a, n) for i, marks in zip(compared, found) if not known[i] for a, n in runs(marks)]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*ranges) if ranges else [()] * 4)], names=["k1", "k2", "start", "n"])
 
-    sorted_cells = dealt.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
-    return sorted_cells.mapInArrow(sort, "k1 long, k2 long, start long, n long").union(cuts.filter("known").select("k1", "k2", "start", F.col("n").cast("long")))
+    return (dealt.repartition("anchor", "i", "j").sortWithinPartitions("anchor", "i", "j")
+            .mapInArrow(sort, "k1 long, k2 long, start long, n long"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
