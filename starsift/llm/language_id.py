@@ -61,7 +61,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) -> La
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = labelled.join(sizes, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.col("n")) < sample).select("lang", "text")
+    # One row per language, as many as the model has columns.
+    drawn = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.col("n")) < sample).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -128,7 +128,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_words: int = BL
     end = F.col("start") + F.col("size")
     parts = (placed.filter("size > 0").select("key", "chunk", "row", "start", end.alias("end"),
                                               F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
-             .join(taken, ["key", "block"]))
+             .join(taken.hint("merge"), ["key", "block"]))  # Spark takes the drawn slots for as few as the sources
     first = F.greatest("start", F.col("block") * block_words)
     words = F.least("end", (F.col("block") + 1) * block_words) - first
     return placed, parts.select("key", "chunk", "row", (first - F.col("start")).alias("first"), words.alias("words"), "times")

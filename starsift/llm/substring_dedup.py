@@ -28,6 +28,7 @@ BLOCK = 8 << 20  # bytes sorted at once
 #: Pieces of text compared in one task; an anchor with more is dealt over a grid of such cells.
 CELL = 16384
 FILTER_WORDS = 1 << 21
+MOST_BROADCAST = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -165,6 +166,8 @@ def repeated_ranges(texts: DataFrame, cell: int = CELL) -> DataFrame:
 
     cuts = texts.select("k1", "k2", "text").mapInArrow(cut, "anchor long, k1 long, k2 long, start long, n int, lead int, known boolean, piece binary")
     large = anchors.filter(F.col("n") > cell).withColumn("grid", F.ceil(F.col("n") / cell).cast("int")).select("anchor", "grid")
+    if large.count() <= MOST_BROADCAST:  # else the pieces are shuffled to them
+        large = F.broadcast(large)
     own = F.pmod(F.xxhash64("k1", "start"), F.col("grid")).cast("int")
     cells = F.transform(F.when(F.col("piece").isNotNull(), F.sequence(F.lit(0), F.col("grid") - 1)).otherwise(F.array("own")),
                         lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j")))
