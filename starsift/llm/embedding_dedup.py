@@ -2,11 +2,14 @@
 
 Distinct vectors are dealt over shards and each shard builds one graph.  Every vector then searches every
 shard with a beam that is widened until an audit against brute force finds no missed link and no query's
-beam is full of links.  Found pairs are verified in double precision and united to components.
+beam is full of links.  Found pairs are verified in double precision, counted and united where they are
+found; only counts and connecting links leave a task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,10 @@ SHARD_ROWS = 50_000
 LEAST_SHARDS = 8
 AUDIT_ROWS = 1024
 BATCH = 512
+#: Beam places, queries times width, held at once.
+HELD = 1 << 22
+#: Far above the rounding errors of cosines in single precision.
+ROUNDING = 5e-6
 SEED = 42
 
 
@@ -134,64 +141,94 @@ class Graph:
         order = np.argsort(-score, axis=1, kind="stable")
         return np.take_along_axis(ids, order, 1), np.take_along_axis(score, order, 1)
 
-    def within(self, query: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, node) of at least cosine ``least``; a beam full of them is doubled for its query."""
-        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for at in range(0, len(query), BATCH):
-            rows, width = np.arange(at, min(at + BATCH, len(query))), min(beam, len(self.vectors))
-            while len(rows):
+    def within(self, query: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, node) of at least cosine ``least``, in parts; a beam full of them is doubled for its query.
+
+        A beam as wide as the graph is a scan of its vectors.  Wide beams advance fewer queries at once.
+        """
+        todo = [(np.arange(at, min(at + BATCH, len(query))), beam) for at in range(0, len(query), BATCH)]
+        while todo:
+            rows, width = todo.pop()
+            width = min(width, len(self.vectors))
+            if len(rows) > 1 and len(rows) * width > HELD:
+                todo += [(half, width) for half in np.array_split(rows, 2)]
+            elif width == len(self.vectors):
+                row, node = np.nonzero(query[rows] @ self.vectors.T >= least)
+                yield rows[row], node
+            else:
                 ids, score = self._beam(self.layers[0], query[rows], self._descend(query[rows]), width)
-                full = (score[:, -1] >= least) & (width < len(self.vectors))
+                full = score[:, -1] >= least
                 row, column = np.nonzero((score >= least) & ~full[:, None])
-                pairs.append((rows[row], ids[row, column]))
-                rows, width = rows[full], min(2 * width, len(self.vectors))
-        return tuple(np.concatenate(x) for x in zip(*pairs))
-
-
-def audited_links(graph: Graph, query: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) within ``least``, from a beam doubled until a sample of queries misses none."""
-    sample = np.unique(np.linspace(0, len(query) - 1, AUDIT_ROWS).astype(int))
-    truth = np.concatenate([(query[part] @ graph.vectors.T >= least).sum(axis=1) for part in np.array_split(sample, -(-len(sample) // BATCH))])
-    while True:
-        row, node = graph.within(query, least, beam)
-        if (np.bincount(row, minlength=len(query))[sample] >= truth).all() or beam >= len(graph.vectors):
-            return row, node
+                yield rows[row], ids[row, column]
+                if full.any():
+                    todo.append((rows[full], 2 * width))
+
+
+def audited_beam(graph: Graph, query: np.ndarray, least: float, beam: int = BEAM) -> int:
+    """``beam``, doubled until a sample of queries misses no node that brute force finds."""
+    sample = query[np.unique(np.linspace(0, len(query) - 1, AUDIT_ROWS).astype(int))]
+    truth = np.concatenate([(part @ graph.vectors.T >= least + ROUNDING).sum(axis=1) for part in np.array_split(sample, -(-len(sample) // BATCH))])
+    while beam < len(graph.vectors):
+        found = sum(np.bincount(row, minlength=len(sample)) for row, _ in graph.within(sample, least, beam))
+        if (found >= truth).all():
+            break
         beam *= 2
+    return beam
+
+
+def unite(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group`` (each member's smallest fellow) after merging the groups that the pairs (a, b) connect."""
+    while (apart := group[a] != group[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while ((further := group[group]) != group).any():
+            group = further
+    return group
 
 
 def link_vectors(distinct: DataFrame, threshold: float = THRESHOLD, shard_rows: int = SHARD_ROWS, beam: int = BEAM) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes whose vectors have a cosine of at least ``threshold``, from rows ``node``, ``embedding``."""
+    """Links between vectors with a cosine of at least ``threshold``, from rows ``node``, ``embedding``, ``copies``.
+
+    Returns rows ``node``, ``fellow``, ``others``.  The links (node, fellow) connect what similar pairs connect, and
+    ``others`` sums up to the copies of all vectors similar to the node.  A search returns at most one row for each
+    vector it meets, so a large group of near copies is never written out as pairs.
+    """
     total = distinct.count()
     shards, blocks = max(LEAST_SHARDS, -(-total // shard_rows)), max(1, -(-total // shard_rows))
-    dealt = distinct.select("node", "embedding", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
+    dealt = distinct.select("node", "embedding", "copies", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
 
     def build(table: pa.Table) -> pa.Table:
         graph = Graph(unit(matrix(table["embedding"])))
         layers = pa.array([[x[i] for x in graph.layers] for i in range(table.num_rows)], pa.list_(pa.list_(pa.int32())))
-        return pa.table([table["shard"], table["node"], table["embedding"], pa.array(np.arange(table.num_rows), pa.int32()),
-                         pa.array([graph.start] * table.num_rows, pa.int32()), layers], names=["shard", "node", "embedding", "place", "start", "layers"])
+        return pa.table([*table.select(["shard", "node", "embedding", "copies"]).columns, pa.array(np.arange(table.num_rows), pa.int32()),
+                         pa.array([graph.start] * table.num_rows, pa.int32()), layers], names=["shard", "node", "embedding", "copies", "place", "start", "layers"])
 
     graphs = keep(dealt.groupBy("shard").applyInArrow(
-        build, "shard int, node long, embedding array<double>, place int, start int, layers array<array<int>>"), "graphs")
+        build, "shard int, node long, embedding array<double>, copies long, place int, start int, layers array<array<int>>"), "graphs")
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = distinct.select(F.col("node").alias("asker"), F.col("embedding").alias("query"), F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"), numbers(shards).alias("shard"))
 
     def search(_, left: pa.Table, right: pa.Table) -> pa.Table:
-        empty = np.zeros(0, np.int64)
-        a = b = empty
-        if left.num_rows and right.num_rows:
-            left = left.sort_by("place")
-            node, vectors, asker, query = left["node"].to_numpy(), matrix(left["embedding"]), right["asker"].to_numpy(), matrix(right["query"])
-            layers = [np.array([x[layer] for x in left["layers"].to_pylist()], np.int32) for layer in range(len(left["layers"][0]))]
-            graph = Graph(unit(vectors), layers, left["start"][0].as_py())
-            row, found = audited_links(graph, unit(query).astype(np.float32), threshold - 1e-5, beam)
-            keep_row = np.concatenate([empty.astype(bool), *[cosines(query[row[at:at + 65536]], vectors[found[at:at + 65536]]) >= threshold for at in range(0, len(row), 65536)]])
-            a, b = asker[row[keep_row]], node[found[keep_row]]
-            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-        return pa.table([a, b], names=["a", "b"])
+        if not left.num_rows or not right.num_rows:
+            return pa.table([np.zeros(0, np.int64)] * 3, names=["node", "fellow", "others"])
+        left = left.sort_by("place")
+        node, vectors, copies, query = left["node"].to_numpy(), matrix(left["embedding"]), left["copies"].to_numpy(), matrix(right["query"])
+        layers = [np.array([x[layer] for x in left["layers"].to_pylist()], np.int32) for layer in range(len(left["layers"][0]))]
+        graph, asked = Graph(unit(vectors), layers, left["start"][0].as_py()), unit(query).astype(np.float32)
+        ids, least = np.concatenate([node, right["asker"].to_numpy()]), threshold - 2 * ROUNDING
+        group, others = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for rows, found in graph.within(asked, least, audited_beam(graph, asked, least, beam)):
+            for at in range(0, len(rows), 65536):
+                row, near = rows[at:at + 65536], found[at:at + 65536]
+                similar = (cosines(query[row], vectors[near]) >= threshold) & (ids[len(node) + row] != node[near])
+                row, near = len(node) + row[similar], near[similar]
+                np.add.at(others, row, copies[near])
+                group = unite(group, row, near)
+        linked = (ids != ids[group]) | (others > 0)
+        return pa.table([ids[linked], ids[group][linked], others[linked]], names=["node", "fellow", "others"])
 
     replicated = graphs.withColumn("block", numbers(blocks))
-    return replicated.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, "a long, b long").distinct()
+    return replicated.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, "node long, fellow long, others long")
 
 
 def group_similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, **options) -> DataFrame:
@@ -205,9 +242,8 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, **op
     rows = keep(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")), "vectors")
     distinct = keep(distinct_vectors(rows, "vec_id").withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     links = keep(link_vectors(distinct, threshold, **options), "vector-links")
-    both = links.union(links.select("b", "a"))
-    counted = both.join(distinct.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    nodes = (distinct.join(counted, "node", "left").join(connected_components(links), "node", "left")
+    counted = links.groupBy("node").agg(F.sum("others").alias("others"))
+    nodes = (distinct.join(counted, "node", "left").join(connected_components(links.select(F.col("node").alias("a"), F.col("fellow").alias("b"))), "node", "left")
              .select("embedding", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root")))
     roots = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     found = nodes.join(roots, "root").select("embedding", "n_links", "component_id")
