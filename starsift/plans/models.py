@@ -47,14 +47,14 @@ def expand_encoded(enc: DataFrame) -> DataFrame:
     return enc.withColumn("cat_tokens", F.transform(F.filter("cat_ids", lambda x: x > 0), lambda x: x.cast("string")))
 
 
-def rating_inputs(spark: SparkSession, base: str, keys=None) -> RatingInputs:
-    """One row per review: ids, split, stars, encoded inputs, calendar columns, year z-score and scaled priors."""
+def rating_inputs(spark: SparkSession, base: str, keys=None, with_priors: bool = True) -> RatingInputs:
+    """One row per review: ids, split, stars, encoded inputs, calendar columns, year z-score and, if wanted, scaled priors."""
     data, enc, state = FT.encoded_inputs(spark, base, keys)
     times, _, _ = FT.time_features_of(data)
-    priors, _ = FT.scaled_priors_of(data, FT.priors_of(data))
     FT.assert_one_to_one(enc.select("review_id"), times.select("review_id"), "review_id")
-    t = enc.join(times.select("review_id", *CALENDAR, F.col("z")[len(FT.Z_COLUMNS) - 1].alias("year_z")), "review_id") \
-        .join(priors, "review_id")
+    t = enc.join(times.select("review_id", *CALENDAR, F.col("z")[len(FT.Z_COLUMNS) - 1].alias("year_z")), "review_id")
+    if with_priors:
+        t = t.join(FT.scaled_priors_of(data, FT.priors_of(data))[0], "review_id")
     t = stage(expand_encoded(t).withColumn("is_val", F.col("split") == "val"))
     g = t.filter(F.col("split") == "train").agg(F.avg("stars")).first()[0]
     return RatingInputs(t, state, g, data)
@@ -113,14 +113,16 @@ def rmse_of(pred: DataFrame, split: str, col: str = "prediction") -> float:
 def fit_pick(inputs: DataFrame, make_stages, grid: list, col: str = "prediction", with_val: bool = False):
     """Fit one pipeline per setting on train rows; keep the one with the lowest validation RMSE.
 
-    ``with_val`` also hands the validation rows to the learner, flagged by
-    ``is_val``, for learners that stop early on them (they never fit on them).
+    ``with_val`` also hands the validation rows to the learner, the last stage, flagged by ``is_val``, for
+    learners that stop early on them (they never fit on them).  The stages before it see train rows alone.
     """
     best = None
     history = []
     rows = inputs.filter(F.col("split").isin("train", "val")) if with_val else _train(inputs)
     for setting in grid:
-        model = Pipeline(stages=make_stages(setting)).fit(rows)
+        *prepare, learner = make_stages(setting)
+        prepared = Pipeline(stages=prepare).fit(_train(inputs))
+        model = PipelineModel(stages=[*prepared.stages, learner.fit(prepared.transform(rows))])
         pred = model.transform(_eval_rows(inputs))
         score = rmse_of(pred, "val", col)
         history.append((setting, score))
@@ -146,8 +148,7 @@ def ridge_param(train: DataFrame, alpha: float) -> float:
 
 def ridge_rating(spark: SparkSession, base: str, alpha: float = 1.0, keys=None) -> DataFrame:
     """Ridge regression (alpha on the weights, free intercept) on 23 scaled features; val and test predictions."""
-    ri = rating_inputs(spark, base, keys)
-    t = ri.table
+    t = rating_inputs(spark, base, keys, with_priors=False).table
     lr = LinearRegression(featuresCol="features", labelCol="stars", solver="normal", standardization=False,
                           elasticNetParam=0.0, regParam=ridge_param(_train(t), alpha), fitIntercept=True)
     model = Pipeline(stages=[VectorAssembler(inputCols=RIDGE_FEATURES, outputCol="features"), lr]).fit(_train(t))

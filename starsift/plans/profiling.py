@@ -112,23 +112,17 @@ def top_cities(spark: SparkSession, base: str, k: int = 16) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *cs.columns)
 
 
-def approx_reviewers_per_city(spark: SparkSession, base: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct reviewers per city: HyperLogLog for large cities, exact for small ones.
+def approx_reviewers_per_city(spark: SparkSession, base: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per city from theta sketches of 2^log_entries entries, exact up to that many.
 
-    Cities whose estimate is under ``exact_below`` (plus a margin) are
-    recounted exactly from distinct (city, user) pairs of those cities only.
+    Sketches are built per business and merged per city, so a very large business or city sends one sketch
+    per task through the shuffle.
     """
-    reviews = _src(spark, base, "reviews").select("business_id", "user_id")
-    keyed = reviews.join(business_keys(_src(spark, base, "businesses")), "business_id")
-    est = keyed.groupBy("city_state").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct("user_id", rsd).alias("_hll"))
-    small = est.filter(F.col("_hll") < exact_below * 1.2).select("city_state")
-    exact = (keyed.join(small, "city_state", "left_semi").select("city_state", "user_id").distinct()
-             .groupBy("city_state").agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, "city_state", "left").select(
-        "city_state", F.col("n_reviews").cast("bigint"),
-        F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("approx_users"))
+    per_business = _src(spark, base, "reviews").groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.theta_sketch_agg("user_id", log_entries).alias("sketch"))
+    return per_business.join(business_keys(_src(spark, base, "businesses")), "business_id").groupBy("city_state").agg(
+        F.sum("n").cast("bigint").alias("n_reviews"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", log_entries)).cast("double").alias("approx_users"))
 
 
 # ---------------------------------------------------------------- businesses

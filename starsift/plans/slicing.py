@@ -113,7 +113,7 @@ def choose_city_slice(spark: SparkSession, base: str, min_reviews: int = 100_000
 
     Candidates are filtered on the per-city aggregate first; pairs and
     triples are then formed on that small table only (ordered keys, so each
-    pool appears once).
+    pool appears once), and never beyond the size limit.
     """
     b = read_source(spark, base, "businesses")
     r = read_source(spark, base, "reviews")
@@ -131,11 +131,12 @@ def choose_city_slice(spark: SparkSession, base: str, min_reviews: int = 100_000
     cols = [*[f"c{s}" for s in STARS], "t"]
 
     def side(alias):
-        return cand.select(F.col("city_state").alias(f"k_{alias}"), *[F.col(c).alias(f"{c}_{alias}") for c in cols])
+        return cand.select(F.col("city_state").alias(f"k_{alias}"), *[F.col(c).alias(f"{c}_{alias}") for c in cols],
+                           sum(F.col(f"c{s}") for s in STARS).alias(f"size_{alias}"))
 
     a, bb, c = side("a"), side("b"), side("c")
-    pairs = a.join(bb, F.col("k_a") < F.col("k_b"))
-    triples = pairs.join(c, F.col("k_b") < F.col("k_c"))
+    pairs = a.join(bb, (F.col("k_a") < F.col("k_b")) & (F.col("size_a") + F.col("size_b") <= hi))
+    triples = pairs.join(c, (F.col("k_b") < F.col("k_c")) & (F.col("size_a") + F.col("size_b") + F.col("size_c") <= hi))
     pools = pairs.select(F.concat_ws(" + ", "k_a", "k_b").alias("cities"), F.lit(2).alias("n_cities"),
                          *[(F.col(f"{x}_a") + F.col(f"{x}_b")).alias(x) for x in cols]).unionByName(
         triples.select(F.concat_ws(" + ", "k_a", "k_b", "k_c").alias("cities"), F.lit(3).alias("n_cities"),

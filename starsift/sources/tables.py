@@ -88,8 +88,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "documents": DOCUMENTS,
 }
 
-# Sources a slice cannot do without; tips are optional and read as empty.
-REQUIRED = ("businesses", "reviews", "reviewers")
+# Sources that an export may lack; they read as empty.
+OPTIONAL = ("tips",)
 
 
 def table_path(base: str, name: str) -> str:
@@ -116,7 +116,7 @@ def read_source(spark: SparkSession, base: str, name: str, columns: list[str] |
         try:
             df = read_raw(spark, f"{base.rstrip('/')}/{name}.json", name)
         except Exception as err2:
-            if name in REQUIRED or not _missing(err2):
+            if name not in OPTIONAL or not _missing(err2):
                 raise
             df = spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df

@@ -71,3 +71,10 @@ def test_approx_length_quantiles_within_rank_error(spark):
         below = sum(1 for x in w if x < v) / n
         at_or_below = sum(1 for x in w if x <= v) / n
         assert below <= p + 0.001 and at_or_below >= p - 0.001
+
+
+def test_approx_reviewers_of_a_large_city(spark, tmp_path):
+    spark.range(60_000).selectExpr("concat('u', id % 40000) AS user_id", "concat('b', id % 3) AS business_id").write.parquet(f"{tmp_path}/reviews.parquet")
+    spark.range(3).selectExpr("concat('b', id) AS business_id", "'Town' AS city", "'XY' AS state").write.parquet(f"{tmp_path}/businesses.parquet")
+    [row] = P.approx_reviewers_per_city(spark, str(tmp_path)).collect()
+    assert row.n_reviews == 60_000 and abs(row.approx_users - 40_000) < 0.05 * 40_000
