@@ -81,11 +81,14 @@ def test_sentiment_beats_lexicon_rule(spark):
     assert test > lex[1]
 
 
-def test_mismatch_detector_variants(spark):
-    res = TM.train_mismatch(spark, BASE)
-    auc = {v: r[2] for v, r in res.items()}
+def test_mismatch_detector_variants(spark, tmp_path):
+    test = TM.train_mismatch_detector(spark, BASE, out=str(tmp_path))
+    auc = {r.variant: r.test_auc for r in spark.read.parquet(f"{tmp_path}/mismatch_auc").collect()}
     assert auc["text_stars"] > max(auc["text_only"], auc["stars_only"]) and auc["text_stars"] > 0.6
     assert abs(auc["stars_only"] - 0.5) < 0.1
+    surest = spark.read.parquet(f"{tmp_path}/mismatch_excerpts").collect()
+    best = test.filter("variant = 'text_stars'").orderBy(F.desc("prob"), "review_id").limit(4).collect()
+    assert {r.review_id for r in surest} == {r.review_id for r in best} and all(0 < len(r.excerpt) <= 160 for r in surest)
 
 
 def test_language_model(spark):
