@@ -87,13 +87,16 @@ class MultiIndex:
 
 
 def fit_index(sample: np.ndarray, neighbours: int, centroids: int = CENTROIDS, recall: float = TARGET_RECALL) -> MultiIndex:
-    """Centroids from unit vectors, and the share of entries to visit for ``recall`` of the true neighbours in the sample."""
+    """Centroids from unit vectors, and the share of entries to visit for ``recall`` of the true neighbours in the sample.
+
+    The audited queries are drawn from the whole sample, whose order may follow the vectors.
+    """
     half = sample.shape[1] // 2
     index = MultiIndex(k_means(sample[:, :half], centroids), k_means(sample[:, half:], centroids))
     row, column = index.cells(sample)
     np.add.at(index.sizes, (row, column), 1)
     needed = []
-    for query in range(min(AUDIT_QUERIES, len(sample))):
+    for query in np.random.default_rng(SEED).permutation(len(sample))[:AUDIT_QUERIES]:
         near = np.argsort(-(sample @ sample[query]), kind="stable")
         near = near[near != query][:neighbours]
         held, after = 0, {}
