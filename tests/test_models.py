@@ -1,8 +1,10 @@
 """Planted-signal and exactness tests for the learned models and their consumers (sf0.01)."""
+import itertools
 import os
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from conftest import DATA_DIR
@@ -153,3 +155,13 @@ def test_detector_histograms_integrate_to_one(spark):
     corrupt = sum(r["n"] * (r["lower"] + r["upper"]) / 2 for r in rows if r["label"] == 1) / sum(r["n"] for r in rows if r["label"] == 1)
     clean = sum(r["n"] * (r["lower"] + r["upper"]) / 2 for r in rows if r["label"] == 0) / sum(r["n"] for r in rows if r["label"] == 0)
     assert corrupt > clean
+
+
+def test_text_features_keep_every_repeated_term(spark):
+    # Made-up words, more than a default vocabulary holds.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 270_000)]
+    train = spark.createDataFrame([(" ".join(words), float(i)) for i in range(2)], "text string, stars double")
+    sentiment, mismatch = TM.sentiment_features(train), TM.mismatch_features(train)
+    sizes = [len(s.vocabulary) for m in (sentiment, mismatch) for s in m.stages if isinstance(s, CountVectorizerModel)]
+    assert sizes == [270_000, 269_999, 270_000]
