@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Texts without a recognisable language are dropped, one document of each group of near-duplicates is kept,
+Texts without letters are dropped, one document of each group of near-duplicates is kept,
 credentials are blanked out, sources are mixed to their target weights, and the result is packed.
 """
 
@@ -14,9 +14,15 @@ from starsift.llm.tables import boxed, keep, unboxed
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has letters and a likeliest language; the model learns from those that name theirs."""
-    found = language_id.identify(boxed(docs, "text"), language_id.fit(docs.select("doc_id", "text", "lang")))
-    return unboxed(found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)), docs)
+    """Documents whose text has letters and so a likeliest language; the model learns from those that name theirs.
+
+    How sure the model is doesn't matter, as short texts fit several similar languages.  Where no document names its
+    language, there is none to learn, and all texts with letters stay.
+    """
+    model = language_id.fit(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return unboxed(language_id.identify(boxed(docs, "text"), model).filter(F.col("lang_pred") != language_id.UNKNOWN), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
