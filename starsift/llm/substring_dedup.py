@@ -1,6 +1,7 @@
 """Exact removal of long byte strings that occur more than once in a corpus, by suffix sorting.
 
-A suffix array of a whole corpus takes many times its size, so only text that can repeat is sorted.  Every
+A suffix array of a whole corpus takes many times its size, so only text that can repeat is sorted, and of
+texts that are the same throughout only one.  Every
 window of ``WINDOW`` bytes is assigned to an anchor within it that its content alone determines; windows that
 are equal have equal anchors.  Text around anchors that occur once is set aside.  The rest is dealt by
 anchor over tasks, each of which sorts the suffixes that start its windows, one bucket at a time, and marks
@@ -25,6 +26,7 @@ ANCHOR = 64  # bytes that identify an anchor
 PERIOD = 32  # distance of sampled positions
 SEGMENT = 1 << 22  # window starts handled at once; positions must fit 24 bits
 BLOCK = 8 << 20  # bytes sorted at once
+ROW = 200  # bytes that a piece counts for besides its text
 #: Pieces of text compared in one task; an anchor with more is dealt over a grid of such cells.
 CELL = 16384
 FILTER_WORDS = 1 << 21
@@ -154,6 +156,7 @@ def repeated_ranges(texts: DataFrame, cell: int = CELL) -> DataFrame:
                     else:
                         held += len(piece)
                         rows.append([a, k1, k2, s, n, p - s, False, piece])
+                    held += ROW
                 if held > BLOCK:
                     yield pieces(rows)
                     rows, seen, held = [], {}, 0
@@ -183,7 +186,7 @@ def repeated_ranges(texts: DataFrame, cell: int = CELL) -> DataFrame:
                     yield marked(held)
                     held, size = [], 0
                 held.append(row[:1] + row[3:])
-                size, last = size + len(row[-1] or b""), row[:3]
+                size, last = size + ROW + len(row[-1] or b""), row[:3]
         if held:
             yield marked(held)
 
@@ -209,6 +212,22 @@ def repeated_ranges(texts: DataFrame, cell: int = CELL) -> DataFrame:
             .mapInArrow(sort, "k1 long, k2 long, start long, n long"))
 
 
+def one_of_each(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row of each text in ``texts`` (k1, k2, text) that can hold a window, and the ranges of those that occur more than once, which are whole.
+
+    Only texts that repeat are shuffled, at most one copy from each task.
+    """
+    long = texts.withColumn("n", F.octet_length("text") - (WINDOW - 1)).filter("n > 0")
+    repeated = keep(long.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("copies"), F.max("n").cast("long").alias("n")).filter("copies > 1")
+                    .select("k1", "k2", F.lit(0).cast("long").alias("start"), "n"), "repeated-texts")
+    known = repeated.select("k1", "k2")
+    if known.count() <= MOST_BROADCAST:  # else the texts are shuffled to them
+        known = F.broadcast(known)
+    long = long.select("k1", "k2", "text")
+    copies = keep(long.join(known, ["k1", "k2"], "left_semi").groupBy("k1", "k2").agg(F.first("text").alias("text")), "copied-texts")
+    return long.join(known, ["k1", "k2"], "left_anti").unionByName(copies), repeated
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Take every byte out of ``docs`` (doc_id, text) that a ``WINDOW``-byte string occurring elsewhere covers.
 
@@ -217,7 +236,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shorter than a window lose nothing; repeated rows of at least a window are removed whole.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64(F.lit(1), "text")})
-    ranges = repeated_ranges(keyed.select("k1", "k2", "text")).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
+    texts, whole = one_of_each(keyed.select("k1", "k2", "text"))
+    ranges = repeated_ranges(texts).unionByName(whole).groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
