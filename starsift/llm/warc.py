@@ -208,16 +208,26 @@ def read_archives(spark: SparkSession, path: str, columns: str = SCHEMA) -> Data
     return spark.read.format("warc").schema(columns).load(path)
 
 
+def index_pages(records: DataFrame) -> DataFrame:
+    """Page, payload size and SHA-1, record type and page referred to, for the pages in ``records``.
+
+    Size and SHA-1 are those of the payload read; a revisit has none and keeps what its headers say.
+    """
+    page = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    revisit = F.col("record_type") == "revisit"
+    return records.filter(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), F.when(revisit, F.col("payload_bytes")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("payload_digest", "^sha1:", "")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
 def archive_pages(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Archive all pages as WARC files and return the index of what the archives hold.
 
     ``path`` is the archive's folder, by default a new one in the session's shared folder.  The index is
-    read back from the files' headers: page, full payload size and SHA-1, record type, and for a revisit the
-    page whose record holds the payload.
+    read back from the files: page, full payload size and SHA-1, record type, and for a revisit the page whose
+    record holds the payload.
     """
     path = path or run_dir(spark, "archive")
     write_pages(read(spark, folder, "pages", "page_id", "url", "html"), path)
-    records = read_archives(spark, path, SCHEMA.removesuffix(", payload binary")).filter(F.col("record_type").isin("response", "revisit"))
-    page = lambda column: F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-                          "record_type", page("refers_to").alias("refers_to"))
+    return index_pages(read_archives(spark, path))
