@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +39,22 @@ def unboxed(df: DataFrame, docs: DataFrame, text: str | None = None) -> DataFram
     """The rows in ``doc`` with the columns of ``docs``.  If ``text`` names a column, it replaces the text, and ``n_chars`` follows it."""
     new = {"text": F.col(text), "n_chars": F.length(text)} if text else {}
     return df.select(*[(new[f.name].cast(f.dataType) if f.name in new else F.col("doc")[f.name]).alias(f.name) for f in docs.schema])
+
+
+def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, one by one."""
+    for batch in batches:
+        yield from zip(*[column.to_pylist() for column in batch.columns])
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``size`` rows, cut sooner where texts reach about 32 MB."""
+    held, chars = [], 0
+    for row in rows:
+        held.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str))
+        if len(held) == size or chars > 1 << 25:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+            held, chars = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
