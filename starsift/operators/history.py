@@ -55,3 +55,35 @@ def past_aggregates(df: DataFrame, key: str, order: list[str], measures: dict[st
         *[(F.coalesce(f"_on_{m}", z) + F.col(f"_ln_{m}")).cast("bigint").alias(f"{prefix}n_{m}") for m in names],
     )
     return out
+
+
+def as_of_aggregates(rows: DataFrame, events: DataFrame, key: str, order: list[str], measures: list[str], prefix: str = "") -> DataFrame:
+    """Append, per row, aggregates over the ``events`` of the same ``key`` that come earlier in ``order``.
+
+    The same columns as ``past_aggregates``, for rows that are not events themselves: ``{prefix}cnt``, ``{prefix}prev`` (the last
+    event's first order column), ``{prefix}sum_<m>`` and ``{prefix}n_<m>``.  An event with a row's own order values is not earlier.
+    Events and rows are cut into days, as there, so a hot key never fills one task.
+    """
+    when = F.to_date(F.col(order[0])).alias("_day")
+    asked = rows.select(key, *order, when, F.lit(False).alias("_event"), F.struct(*rows.columns).alias("_row"), *[F.lit(None).cast("double").alias(m) for m in measures])
+    told = events.select(key, *order, when, F.lit(True).alias("_event"), F.lit(None).alias("_row"), *[F.col(m).cast("double").alias(m) for m in measures])
+    last = F.when(F.col("_event"), F.col(order[0]))
+    totals = {"cnt": F.count_if("_event"), "prev": F.max(last), **{f"sum_{m}": F.sum(m) for m in measures}, **{f"n_{m}": F.count(m) for m in measures}}
+    # At equal order values, rows sort before events.
+    before = Window.partitionBy(key, "_day").orderBy(*order, "_event").rowsBetween(Window.unboundedPreceding, -1)
+    inside = asked.unionByName(told).select("*", *[total.over(before).alias(f"_in_{name}") for name, total in totals.items()]).filter(~F.col("_event"))
+    daily = told.groupBy(key, "_day").agg(*[total.alias(f"_of_{name}") for name, total in totals.items()])
+    # Days with rows but no events need the running totals too.
+    days = daily.join(asked.select(key, "_day").distinct(), [key, "_day"], "full")
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    running = days.select(key, "_day", *[(F.max if name == "prev" else F.sum)(f"_of_{name}").over(earlier).alias(f"_of_{name}") for name in totals])
+    joined = inside.join(running.withColumnRenamed(key, "_key").withColumnRenamed("_day", "_on"), F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")), "left")
+
+    def total(name: str) -> Column:
+        inner, outer = F.col(f"_in_{name}"), F.col(f"_of_{name}")
+        if name == "prev":
+            return F.coalesce(inner, outer)
+        whole = F.coalesce(inner, F.lit(0)) + F.coalesce(outer, F.lit(0))
+        return F.when(inner.isNotNull() | outer.isNotNull(), whole) if name.startswith("sum_") else whole.cast("long")
+
+    return joined.select("_row.*", *[total(name).alias(f"{prefix}{name}") for name in totals])

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from starsift.functions import business as B
 from starsift.functions.time import calendar_columns, haversine_km, seconds_between
 from starsift.operators import scaling as Z
-from starsift.operators.history import past_aggregates
+from starsift.operators.history import as_of_aggregates, past_aggregates
 from starsift.operators.stats import pairwise_pearson, pearson
 from starsift.plans import slicing
 from starsift.plans.rating import NUMERIC_FEATURES, rating_dataset
+from starsift.session import run_dir
 from starsift.sources.tables import write_table
 
 # The 15 encoded numbers, in order; the log-scaled ones get ln(1 + x) first.
@@ -98,21 +99,27 @@ def encode(data: DataFrame, business: DataFrame, state: EncoderState) -> DataFra
                     pad_ids(F.col("ids"), N_CATEGORY_SLOTS).alias("cat_ids"), num.alias("num"))
 
 
+def save_numbers(spark: SparkSession, pairs: dict, path: str, names=("mean", "scale")) -> None:
+    """Write two fitted numbers per column as a table."""
+    write_table(spark.createDataFrame([(k, a, b) for k, (a, b) in pairs.items()], f"column string, {names[0]} double, {names[1]} double"), path)
+
+
+def load_numbers(spark: SparkSession, path: str) -> dict:
+    return {r[0]: (r[1], r[2]) for r in spark.read.parquet(path).collect()}
+
+
 def save_encoder_state(state: EncoderState, out: str) -> None:
     """Write vocabularies and the number scaler as tables under ``out``."""
-    spark = state.city_vocab.sparkSession
     write_table(state.city_vocab, f"{out}/city_vocab")
     write_table(state.biz_vocab, f"{out}/business_vocab")
     write_table(state.cat_vocab, f"{out}/category_vocab")
-    write_table(spark.createDataFrame([(k, m, s) for k, (m, s) in state.scaler.items()],
-                                      "column string, mean double, scale double"), f"{out}/num_scaler")
+    save_numbers(state.city_vocab.sparkSession, state.scaler, f"{out}/num_scaler")
 
 
 def load_encoder_state(spark: SparkSession, path: str) -> EncoderState:
     """Read encoder state written by ``save_encoder_state``; encoding with it never refits."""
-    scaler = {r["column"]: (r["mean"], r["scale"]) for r in spark.read.parquet(f"{path}/num_scaler").collect()}
     return EncoderState(spark.read.parquet(f"{path}/city_vocab"), spark.read.parquet(f"{path}/business_vocab"),
-                        spark.read.parquet(f"{path}/category_vocab"), scaler)
+                        spark.read.parquet(f"{path}/category_vocab"), load_numbers(spark, f"{path}/num_scaler"))
 
 
 def encoded_inputs(spark: SparkSession, base: str, keys=None, out: str | None = None):
@@ -122,16 +129,45 @@ def encoded_inputs(spark: SparkSession, base: str, keys=None, out: str | None =
     enc = encode(data, business, state)
     if out:
         save_encoder_state(state, out)
-        report = feature_report(enc, state)
-        if not all(r["passed"] for r in report.collect()):
-            raise ValueError("encoded inputs failed validation")
         write_table(enc, f"{out}/encoded")
+        enc = spark.read.parquet(f"{out}/encoded")
+        if failed := [r["check"] for r in feature_report(enc, load_encoder_state(spark, out)).collect() if not r["passed"]]:
+            raise ValueError(f"encoded inputs failed {failed}")
     return data, enc, state
 
 
-def fit_rating_encoders(spark: SparkSession, base: str, keys=None) -> DataFrame:
-    """Encode every rating-dataset row into model inputs with vocabularies and scalers fitted on train."""
-    return encoded_inputs(spark, base, keys)[1]
+def fit_rating_encoders(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
+    """Encode every rating-dataset row into model inputs with vocabularies and scalers fitted on train.
+
+    Vocabularies, scaler and the checked inputs are written under ``out``, by default a new folder.
+    """
+    return encoded_inputs(spark, base, keys, out or run_dir(spark, "rating-encoders"))[1]
+
+
+def decode(enc: DataFrame, state: EncoderState) -> DataFrame:
+    """City, business and category names and original numbers behind encoded rows, from fitted state alone."""
+    name = lambda vocab, col, idx: vocab.select(F.col(col), F.col("idx").alias(idx))
+    known = enc.join(name(state.city_vocab, "city_state", "city_idx"), "city_idx", "left").join(name(state.biz_vocab, "business_id", "biz_idx"), "biz_idx", "left")
+    # Category lists repeat across the rows of a business, so each distinct list is named once.
+    lists = enc.select("cat_ids").distinct()
+    named = lists.select("cat_ids", F.posexplode("cat_ids").alias("place", "idx")).join(state.cat_vocab, "idx") \
+        .groupBy("cat_ids").agg(F.array_sort(F.collect_list(F.struct("place", "category")))["category"].alias("categories"))
+    numbers = []
+    for i, c in enumerate(NUM_COLUMNS):
+        mean, scale = state.scaler[c]
+        x = F.col("num")[i] * F.lit(scale) + F.lit(mean)
+        numbers.append(F.round(F.expm1(x) if c in NUM_LOG else x, 6))
+    return known.join(named, "cat_ids", "left").select(
+        "review_id", F.coalesce("city_state", F.lit("<unk>")).alias("city_state"), F.coalesce("business_id", F.lit("<unk>")).alias("business_id"),
+        F.coalesce("categories", F.array().cast("array<string>")).alias("categories"), F.array(*numbers).alias("values"))
+
+
+def decode_rating_inputs(spark: SparkSession, base: str, keys=None, path: str | None = None) -> DataFrame:
+    """Encoded model inputs turned back into names and original numbers, with the vocabularies and scaler saved under ``path``."""
+    if path is None:
+        path = run_dir(spark, "rating-encoders")
+        fit_rating_encoders(spark, base, keys, path)
+    return decode(spark.read.parquet(f"{path}/encoded"), load_encoder_state(spark, path))
 
 
 def _check(name, value, passed):
@@ -189,34 +225,37 @@ def oov_rates(spark: SparkSession, base: str, keys=None) -> DataFrame:
 
 # ---------------------------------------------------------------- time features
 
-def time_features_of(data: DataFrame) -> tuple[DataFrame, dict, dict]:
-    cal = calendar_columns("date")
-    d = data.select("*", *[e.alias(k) for k, e in cal.items()])
-    train = _train(d)
-    bounds = Z.fit_clip_bounds(train, CLIP_COLUMNS)
+def _calendar(data: DataFrame) -> DataFrame:
+    return data.select("*", *[e.alias(k) for k, e in calendar_columns("date").items()])
+
+
+def _clipped(c: str, bounds: dict):
+    x = F.col(c).cast("double")
+    return F.log1p(Z.clip(x, bounds[c])) if c in CLIP_COLUMNS else x
+
 
-    def pre(c):
-        x = F.col(c).cast("double")
-        return F.log1p(Z.clip(x, bounds[c])) if c in CLIP_COLUMNS else x
+def apply_time_state(data: DataFrame, bounds: dict, scaler: dict) -> DataFrame:
+    """Calendar encodings and scaled numbers of ``data`` with fitted clip bounds and scaler."""
+    z = F.array(*[F.coalesce(Z.standardise(_clipped(c, bounds), scaler[c]), F.lit(0.0)) for c in Z_COLUMNS])
+    return _calendar(data).select("review_id", "split", F.col("year").cast("int"), F.col("is_weekend").cast("int"), *CALENDAR[1:], z.alias("z"))
 
-    scaler = Z.fit_standard(train, {c: pre(c) for c in Z_COLUMNS})
-    z = F.array(*[F.coalesce(Z.standardise(pre(c), scaler[c]), F.lit(0.0)) for c in Z_COLUMNS])
-    out = d.select("review_id", "split", F.col("year").cast("int"), F.col("is_weekend").cast("int"),
-                   *CALENDAR[1:], z.alias("z"))
-    return out, bounds, scaler
+
+def time_features_of(data: DataFrame) -> tuple[DataFrame, dict, dict]:
+    train = _train(_calendar(data))
+    bounds = Z.fit_clip_bounds(train, CLIP_COLUMNS)
+    scaler = Z.fit_standard(train, {c: _clipped(c, bounds) for c in Z_COLUMNS})
+    return apply_time_state(data, bounds, scaler), bounds, scaler
 
 
 def build_time_features(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
-    """Calendar encodings plus winsorised, log-scaled and standardised numbers, fitted on train."""
+    """Calendar encodings plus winsorised, log-scaled and standardised numbers, fitted on train; written with their state under ``out``."""
     data, _ = rating_dataset(spark, base, keys)
     feats, bounds, scaler = time_features_of(data)
-    if out:
-        write_table(spark.createDataFrame([(k, lo, hi) for k, (lo, hi) in bounds.items()],
-                                          "column string, lo double, hi double"), f"{out}/clip_bounds")
-        write_table(spark.createDataFrame([(k, m, s) for k, (m, s) in scaler.items()],
-                                          "column string, mean double, scale double"), f"{out}/time_scaler")
-        write_table(feats, f"{out}/time_features")
-    return feats
+    out = out or run_dir(spark, "time-features")
+    save_numbers(spark, bounds, f"{out}/clip_bounds", ("lo", "hi"))
+    save_numbers(spark, scaler, f"{out}/time_scaler")
+    write_table(feats, f"{out}/time_features")
+    return spark.read.parquet(f"{out}/time_features")
 
 
 # ---------------------------------------------------------------- priors
@@ -228,7 +267,19 @@ def priors_of(data: DataFrame) -> DataFrame:
     u = past_aggregates(base, "user_id", order, {"stars": F.col("stars"), "lat": F.col("latitude"),
                                                  "lon": F.col("longitude"), "price": F.col("price_range")},
                         prev_of="date", prefix="u_")
-    both = past_aggregates(u, "business_id", order, {"stars": F.col("stars")}, prev_of="date", prefix="b_")
+    return _prior_columns(past_aggregates(u, "business_id", order, {"stars": F.col("stars")}, prev_of="date", prefix="b_"))
+
+
+def priors_from(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The same priors for ``rows`` that may lie outside ``history``, whose earlier rows they look back on."""
+    events = history.select("review_id", "user_id", "business_id", "date", "stars", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                            F.col("price_range").alias("price"))
+    asked = rows.select("review_id", "user_id", "business_id", "date", "latitude", "longitude", "price_range")
+    u = as_of_aggregates(asked, events, "user_id", ["date", "review_id"], ["stars", "lat", "lon", "price"], "u_")
+    return _prior_columns(as_of_aggregates(u, events, "business_id", ["date", "review_id"], ["stars"], "b_"))
+
+
+def _prior_columns(both: DataFrame) -> DataFrame:
     mean_lat = F.col("u_sum_lat") / F.col("u_n_lat")
     mean_lon = F.col("u_sum_lon") / F.col("u_n_lon")
     return both.select(
@@ -259,32 +310,42 @@ def assert_one_to_one(left: DataFrame, right: DataFrame, key: str) -> None:
         raise ValueError(f"join on {key} is not one-to-one")
 
 
-def scaled_priors_of(data: DataFrame, priors: DataFrame) -> tuple[DataFrame, dict]:
+def _logged_priors(priors: DataFrame, g: float) -> DataFrame:
+    """Priors with their gaps filled (means by ``g``) and counts, days and distances on a log scale."""
+    filled = {"u_prior_mean": F.coalesce("u_prior_mean", F.lit(g)), "u_days_prev": F.coalesce("u_days_prev", F.lit(3650.0)),
+              "b_prior_mean": F.coalesce("b_prior_mean", F.lit(g)), "b_days_prev": F.coalesce("b_days_prev", F.lit(3650.0)),
+              "u_cnt": F.col("u_cnt").cast("double"), "b_cnt": F.col("b_cnt").cast("double"),
+              "u_has_hist": (F.col("u_cnt") > 0).cast("double"), "b_has_hist": (F.col("b_cnt") > 0).cast("double"),
+              "u_geo_dist": F.coalesce("u_geo_dist", F.lit(0.0)), "price_aff": F.coalesce("price_aff", F.lit(0.0))}
+    return priors.select("review_id", *[(F.log1p(filled[c]) if c in PRIOR_LOG else filled[c]).alias(c) for c in PRIOR_COLUMNS])
+
+
+def apply_prior_state(priors: DataFrame, g: float, scaler: dict) -> DataFrame:
+    """Model-ready priors with the fitted fill value and scaler."""
+    return _logged_priors(priors, g).select("review_id", *[Z.standardise(F.col(c), scaler[c]).alias(c) for c in PRIOR_COLUMNS])
+
+
+def fit_prior_state(data: DataFrame, priors: DataFrame) -> tuple[float, dict]:
+    """Mean train stars, which fills missing prior means, and the scaler of the logged priors on train rows."""
     assert_one_to_one(data.select("review_id"), priors.select("review_id"), "review_id")
-    j = priors.join(data.select("review_id", "split", "stars"), "review_id")
-    g = _train(j).agg(F.avg("stars")).first()[0]
-    filled = j.select(
-        "review_id", "split",
-        F.coalesce("u_prior_mean", F.lit(g)).alias("u_prior_mean"), F.col("u_cnt").cast("double").alias("u_cnt"),
-        F.coalesce("u_days_prev", F.lit(3650.0)).alias("u_days_prev"), (F.col("u_cnt") > 0).cast("double").alias("u_has_hist"),
-        F.coalesce("b_prior_mean", F.lit(g)).alias("b_prior_mean"), F.col("b_cnt").cast("double").alias("b_cnt"),
-        F.coalesce("b_days_prev", F.lit(3650.0)).alias("b_days_prev"), (F.col("b_cnt") > 0).cast("double").alias("b_has_hist"),
-        F.coalesce("u_geo_dist", F.lit(0.0)).alias("u_geo_dist"), F.coalesce("price_aff", F.lit(0.0)).alias("price_aff"))
-    logged = filled.select("review_id", "split", *[(F.log1p(c) if c in PRIOR_LOG else F.col(c)).alias(c) for c in PRIOR_COLUMNS])
-    scaler = Z.fit_standard(_train(logged), {c: F.col(c) for c in PRIOR_COLUMNS})
-    out = logged.select("review_id", *[Z.standardise(F.col(c), scaler[c]).alias(c) for c in PRIOR_COLUMNS])
-    return out, scaler
+    train = _train(data)
+    g = train.agg(F.avg("stars")).first()[0]
+    return g, Z.fit_standard(_logged_priors(priors, g).join(train.select("review_id"), "review_id", "left_semi"), {c: F.col(c) for c in PRIOR_COLUMNS})
+
+
+def scaled_priors_of(data: DataFrame, priors: DataFrame) -> tuple[DataFrame, dict]:
+    g, scaler = fit_prior_state(data, priors)
+    return apply_prior_state(priors, g, scaler), scaler
 
 
 def scaled_priors(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
-    """Model-ready priors: history flags, filled gaps, log scaling, standardisation fitted on train."""
+    """Model-ready priors: history flags, filled gaps, log scaling, standardisation fitted on train; written with the scaler under ``out``."""
     data, _ = rating_dataset(spark, base, keys)
     sp, scaler = scaled_priors_of(data, priors_of(data))
-    if out:
-        write_table(spark.createDataFrame([(k, m, s) for k, (m, s) in scaler.items()],
-                                          "column string, mean double, scale double"), f"{out}/prior_scaler")
-        write_table(sp, f"{out}/priors")
-    return sp
+    out = out or run_dir(spark, "priors")
+    save_numbers(spark, scaler, f"{out}/prior_scaler")
+    write_table(sp, f"{out}/priors")
+    return spark.read.parquet(f"{out}/priors")
 
 
 # ---------------------------------------------------------------- warm / cold

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from starsift.operators.staging import stage
 from starsift.plans import features as FT
 from starsift.plans import metrics as M
+from starsift.plans import slicing
+from starsift.plans.inputs import InputState, fit_inputs, load_inputs, model_inputs, new_rows, save_inputs
 from starsift.plans.rating import rating_dataset
 from starsift.session import run_dir
 from starsift.sources.tables import write_table
 
 SEEDS = (42, 7, 2024)
+#: Category ids come from the fitted vocabulary, which alone limits their number.
+ALL_CATEGORIES = (1 << 31) - 1
 CALENDAR = FT.CALENDAR
 PRIORS = FT.PRIOR_COLUMNS
 USER_NUM = ["user_review_count", "average_stars", "user_useful", "user_funny", "user_cool", "fans", "n_friends",
@@ -35,29 +39,19 @@ BIZ_NUM = ["biz_avg_stars", "biz_review_count", "is_open", "price_range", "price
 @dataclass
 class RatingInputs:
     table: DataFrame
-    encoders: FT.EncoderState
-    train_mean: float
+    state: InputState
     data: DataFrame
 
 
-def expand_encoded(enc: DataFrame) -> DataFrame:
-    """Encoded rows with the 15 numbers as columns and the category ids as string tokens."""
-    for i, c in enumerate(FT.NUM_COLUMNS):
-        enc = enc.withColumn(f"n_{c}", F.col("num")[i])
-    return enc.withColumn("cat_tokens", F.transform(F.filter("cat_ids", lambda x: x > 0), lambda x: x.cast("string")))
-
-
-def rating_inputs(spark: SparkSession, base: str, keys=None, with_priors: bool = True) -> RatingInputs:
-    """One row per review: ids, split, stars, encoded inputs, calendar columns, year z-score and, if wanted, scaled priors."""
-    data, enc, state = FT.encoded_inputs(spark, base, keys)
-    times, _, _ = FT.time_features_of(data)
-    FT.assert_one_to_one(enc.select("review_id"), times.select("review_id"), "review_id")
-    t = enc.join(times.select("review_id", *CALENDAR, F.col("z")[len(FT.Z_COLUMNS) - 1].alias("year_z")), "review_id")
-    if with_priors:
-        t = t.join(FT.scaled_priors_of(data, FT.priors_of(data))[0], "review_id")
-    t = stage(expand_encoded(t).withColumn("is_val", F.col("split") == "val"))
-    g = t.filter(F.col("split") == "train").agg(F.avg("stars")).first()[0]
-    return RatingInputs(t, state, g, data)
+def rating_inputs(spark: SparkSession, base: str, keys=None) -> RatingInputs:
+    """The input table over the rating dataset, staged, with the state fitted for it."""
+    data, rating = rating_dataset(spark, base, keys)
+    data = stage(data)
+    business = slicing.cut_slice(spark, base, keys)["business"]
+    priors = stage(FT.priors_of(data))
+    state = fit_inputs(data, business, rating, priors)
+    table = model_inputs(data, business, state, priors, fitting=True)
+    return RatingInputs(stage(table.withColumn("is_val", F.col("split") == "val")), state, data)
 
 
 def _num(cols):
@@ -84,12 +78,11 @@ def feature_stages(groups: list[str], use_business_id: bool, out: str = "feature
         stages.append(OneHotEncoder(inputCols=["city_idx"], outputCols=["city_vec"], dropLast=False, handleInvalid="keep"))
         cols.append("city_vec")
     if "categories" in groups:
-        stages += [CountVectorizer(inputCol="cat_tokens", outputCol="cat_counts", minDF=1.0),
+        stages += [CountVectorizer(inputCol="cat_tokens", outputCol="cat_counts", minDF=1.0, vocabSize=ALL_CATEGORIES),
                    Normalizer(inputCol="cat_counts", outputCol="cat_vec", p=1.0)]
         cols.append("cat_vec")
     if use_business_id:
-        stages.append(OneHotEncoder(inputCols=["biz_idx"], outputCols=["biz_vec"], dropLast=False, handleInvalid="keep"))
-        cols.append("biz_vec")
+        cols.append("biz_effect")
     stages.append(VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep"))
     return stages
 
@@ -110,25 +103,38 @@ def rmse_of(pred: DataFrame, split: str, col: str = "prediction") -> float:
     return pred.filter(F.col("split") == split).agg(F.sqrt(F.avg(d * d))).first()[0]
 
 
-def fit_pick(inputs: DataFrame, make_stages, grid: list, col: str = "prediction", with_val: bool = False):
-    """Fit one pipeline per setting on train rows; keep the one with the lowest validation RMSE.
+@dataclass
+class Search:
+    """The model with the lowest validation RMSE, and every trial's setting and validation RMSE in the order tried."""
+    model: PipelineModel
+    setting: object
+    trials: list[tuple[object, float]]
+
+
+def fit_pick(inputs: DataFrame, make_stages, grid: list, col: str = "prediction", with_val: bool = False) -> Search:
+    """Fit one pipeline per setting on train rows; keep the one with the lowest validation RMSE (the first of equals).
 
     ``with_val`` also hands the validation rows to the learner, the last stage, flagged by ``is_val``, for
     learners that stop early on them (they never fit on them).  The stages before it see train rows alone.
     """
-    best = None
-    history = []
+    best, lowest, trials = None, None, []
     rows = inputs.filter(F.col("split").isin("train", "val")) if with_val else _train(inputs)
     for setting in grid:
         *prepare, learner = make_stages(setting)
         prepared = Pipeline(stages=prepare).fit(_train(inputs))
         model = PipelineModel(stages=[*prepared.stages, learner.fit(prepared.transform(rows))])
-        pred = model.transform(_eval_rows(inputs))
-        score = rmse_of(pred, "val", col)
-        history.append((setting, score))
-        if best is None or score < best[1]:
-            best = (model, score, setting)
-    return best[0], best[2], history
+        val = inputs.filter(F.col("split") == "val")
+        score = rmse_of(predict(model, val), "val", col) if len(grid) > 1 else None
+        trials.append((setting, score))
+        if best is None or (score is not None and (lowest is None or score < lowest)):
+            best, lowest = Search(model, setting, trials), score
+    return best
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's output; classifiers add ``probs``, ``expected`` and ``predicted_class``."""
+    out = model.transform(rows)
+    return decode(out) if "probability" in out.columns else out
 
 
 def _out(pred: DataFrame, col: str = "prediction") -> DataFrame:
@@ -148,7 +154,7 @@ def ridge_param(train: DataFrame, alpha: float) -> float:
 
 def ridge_rating(spark: SparkSession, base: str, alpha: float = 1.0, keys=None) -> DataFrame:
     """Ridge regression (alpha on the weights, free intercept) on 23 scaled features; val and test predictions."""
-    t = rating_inputs(spark, base, keys, with_priors=False).table
+    t = rating_inputs(spark, base, keys).table
     lr = LinearRegression(featuresCol="features", labelCol="stars", solver="normal", standardization=False,
                           elasticNetParam=0.0, regParam=ridge_param(_train(t), alpha), fitIntercept=True)
     model = Pipeline(stages=[VectorAssembler(inputCols=RIDGE_FEATURES, outputCol="features"), lr]).fit(_train(t))
@@ -167,22 +173,20 @@ def regressor_stages(loss: str, seed: int, groups=None):
                                        elasticNetParam=0.0)
         else:
             learner = GBTRegressor(featuresCol="features", labelCol="stars", maxIter=80, maxDepth=setting,
-                                   stepSize=0.1, seed=seed, validationIndicatorCol="is_val", validationTol=0.001)
+                                   stepSize=0.1, subsamplingRate=0.8, seed=seed, validationIndicatorCol="is_val", validationTol=0.001)
         return fs + [learner]
     return make
 
 
-def fit_regressor(ri: RatingInputs, loss: str = "squared", seed: int = 42):
+def fit_regressor(ri: RatingInputs, loss: str = "squared", seed: int = 42) -> Search:
     grid = [0.001, 0.01, 0.1] if loss == "huber" else [3, 5]
-    model, setting, history = fit_pick(ri.table, regressor_stages(loss, seed), grid, with_val=(loss != "huber"))
-    return model, setting
+    return fit_pick(ri.table, regressor_stages(loss, seed), grid, with_val=(loss != "huber"))
 
 
 def rating_regressor(spark: SparkSession, base: str, loss: str = "squared", seed: int = 42, keys=None) -> DataFrame:
     """Stars from flat review, business, author and prior features (no ids), squared (boosted trees) or Huber loss."""
     ri = rating_inputs(spark, base, keys)
-    model, _ = fit_regressor(ri, loss, seed)
-    return _out(model.transform(_eval_rows(ri.table)))
+    return _out(predict(fit_regressor(ri, loss, seed).model, _eval_rows(ri.table)))
 
 
 # ---------------------------------------------------------------- interaction model
@@ -193,7 +197,7 @@ def interaction_stages(use_business_id: bool):
             VectorAssembler(inputCols=_num(USER_NUM) + ["u_prior_mean", "u_cnt", "u_days_prev", "u_has_hist"],
                             outputCol="user_block"),
             OneHotEncoder(inputCols=["city_idx"], outputCols=["city_vec"], dropLast=False, handleInvalid="keep"),
-            CountVectorizer(inputCol="cat_tokens", outputCol="cat_counts", minDF=1.0),
+            CountVectorizer(inputCol="cat_tokens", outputCol="cat_counts", minDF=1.0, vocabSize=ALL_CATEGORIES),
             Normalizer(inputCol="cat_counts", outputCol="cat_vec", p=1.0),
             VectorAssembler(inputCols=_num(BIZ_NUM) + ["b_prior_mean", "b_cnt", "b_days_prev", "b_has_hist",
                                                         "city_vec", "cat_vec"], outputCol="biz_block"),
@@ -201,25 +205,26 @@ def interaction_stages(use_business_id: bool):
         ]
         cols = ["user_block", "biz_block", "cross"] + CALENDAR + ["u_geo_dist", "price_aff"]
         if use_business_id:
-            stages.append(OneHotEncoder(inputCols=["biz_idx"], outputCols=["biz_vec"], dropLast=False, handleInvalid="keep"))
-            cols.append("biz_vec")
+            cols.append("biz_effect")
         stages.append(VectorAssembler(inputCols=cols, outputCol="features"))
         stages.append(LinearRegression(featuresCol="features", labelCol="stars", regParam=reg, elasticNetParam=0.0,
-                                       standardization=True, maxIter=100))
+                                       standardization=True, maxIter=100, solver="l-bfgs"))
         return stages
     return make
 
 
-def fit_interaction(ri: RatingInputs, use_business_id: bool = True):
-    model, setting, _ = fit_pick(ri.table, interaction_stages(use_business_id), [0.003, 0.03, 0.3])
-    return model, setting
+def fit_interaction(ri: RatingInputs, use_business_id: bool = True, seed: int | None = None) -> Search:
+    """The linear learner draws nothing at random; with a ``seed``, it fits on four fifths of the train rows, drawn by that seed."""
+    rows = ri.table
+    if seed is not None:
+        rows = rows.filter((F.col("split") != "train") | (F.pmod(F.xxhash64("review_id", F.lit(seed)), F.lit(5)) > 0))
+    return fit_pick(rows, interaction_stages(use_business_id), [0.003, 0.03, 0.3])
 
 
 def interaction_rating(spark: SparkSession, base: str, use_business_id: bool = True, keys=None) -> DataFrame:
     """Stars from user x business feature crosses, optionally with a per-business term (unseen businesses get none)."""
     ri = rating_inputs(spark, base, keys)
-    model, _ = fit_interaction(ri, use_business_id)
-    return _out(model.transform(_eval_rows(ri.table)))
+    return _out(predict(fit_interaction(ri, use_business_id).model, _eval_rows(ri.table)))
 
 
 # ---------------------------------------------------------------- five-class model
@@ -234,17 +239,18 @@ def argmax_class(probs: Column) -> Column:
     return F.array_position(probs, F.array_max(probs)).cast("int")
 
 
-def classifier_stages(kind: str, seed: int, use_business_id: bool = True, groups=None):
+def classifier_stages(kind: str, seed: int, use_business_id: bool = True, groups=None, weight: str | None = None):
     groups = groups or ALL_GROUPS
+    weighted = {"weightCol": weight} if weight else {}
 
     def make(setting):
-        fs = feature_stages(groups, use_business_id and kind == "logistic")
+        fs = feature_stages(groups, use_business_id)
         if kind == "forest":
             learner = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=setting,
-                                             seed=seed, subsamplingRate=0.8, featureSubsetStrategy="sqrt")
+                                             seed=seed, subsamplingRate=0.8, featureSubsetStrategy="sqrt", **weighted)
         else:
             learner = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                                         regParam=setting, elasticNetParam=0.0, maxIter=30)
+                                         regParam=setting, elasticNetParam=0.0, maxIter=30, **weighted)
         return fs + [learner]
     return make
 
@@ -260,64 +266,79 @@ def decode(pred: DataFrame) -> DataFrame:
 
 
 def fit_classifier(ri: RatingInputs, kind: str = "logistic", seed: int = 42, use_business_id: bool = True, groups=None,
-                   grid=None):
-    t = with_class_label(ri.table)
+                   grid=None) -> Search:
     grid = grid or ([6, 10] if kind == "forest" else [0.003, 0.03])
-    best = None
-    for setting in grid:
-        model = Pipeline(stages=classifier_stages(kind, seed, use_business_id, groups)(setting)).fit(_train(t))
-        pred = decode(model.transform(_eval_rows(t)))
-        score = rmse_of(pred, "val", "expected") if len(grid) > 1 else 0.0
-        if best is None or score < best[1]:
-            best = (model, score, setting)
-    return best[0], best[2]
+    return fit_pick(with_class_label(ri.table), classifier_stages(kind, seed, use_business_id, groups), grid, "expected")
 
 
 def rating_classifier(spark: SparkSession, base: str, keys=None) -> DataFrame:
     """Five-class star probabilities per validation and test review, decoded into an expected rating."""
     ri = rating_inputs(spark, base, keys)
-    model, _ = fit_classifier(ri)
-    pred = decode(model.transform(_eval_rows(with_class_label(ri.table))))
-    return pred.select("review_id", "split", "stars", "probs", "expected", "predicted_class")
+    return predict(fit_classifier(ri).model, _eval_rows(ri.table)).select("review_id", "split", "stars", "probs", "expected", "predicted_class")
 
 
 # ---------------------------------------------------------------- final model: seeded ensemble
 
-def ensemble_predictions(ri: RatingInputs, seeds=SEEDS):
-    """Members with each seed; the mean of unclipped expectations replaces the first member only if its
-    validation RMSE is strictly lower."""
-    t = with_class_label(ri.table)
-    preds, models = [], []
-    depth = None
-    for s in seeds:
-        # The tree depth is chosen on validation with the first seed and reused for the others.
-        model, depth = fit_classifier(ri, "forest", s, grid=None if depth is None else [depth])
-        models.append(model)
-        p = decode(model.transform(_eval_rows(t))).select("review_id", "split", "stars", F.col("expected").alias(f"p{s}"))
-        preds.append(p)
-    joined = preds[0]
-    for p in preds[1:]:
-        joined = joined.join(p.drop("split", "stars"), "review_id")
-    joined = stage(joined.withColumn("mean", sum([F.col(f"p{s}") for s in seeds[1:]], F.col(f"p{seeds[0]}")) / len(seeds)))
-    single = rmse_of(joined, "val", f"p{seeds[0]}")
-    ens = rmse_of(joined, "val", "mean")
-    use_mean = ens < single
-    col = "mean" if use_mean else f"p{seeds[0]}"
-    return joined.select("review_id", "split", "stars", M.clip_rating(F.col(col)).alias("prediction")), models, use_mean
+def member_predictions(members: list[PipelineModel], rows: DataFrame) -> DataFrame:
+    """``rows`` with each member's unclipped expected stars in ``p0``, ``p1``, ... and their ``mean``."""
+    for i, member in enumerate(members):
+        rows = predict(member, rows).select(*rows.columns, F.col("expected").alias(f"p{i}"))
+    return rows.withColumn("mean", sum([F.col(f"p{i}") for i in range(1, len(members))], F.col("p0")) / len(members))
+
+
+def fit_ensemble(ri: RatingInputs, seeds=SEEDS) -> tuple[DataFrame, list[PipelineModel], bool]:
+    """Members with each seed, their validation and test predictions, and whether the mean of the unclipped predictions
+    replaces the first member: only if its validation RMSE is strictly lower."""
+    # The tree depth is chosen on validation with the first seed and reused for the others.
+    first = fit_classifier(ri, "forest", seeds[0])
+    members = [first.model] + [fit_classifier(ri, "forest", s, grid=[first.setting]).model for s in seeds[1:]]
+    joined = stage(member_predictions(members, _eval_rows(ri.table)).select("review_id", "split", "stars", "p0", "mean"))
+    use_mean = len(members) > 1 and (rmse_of(joined, "val", "mean") or 0) < (rmse_of(joined, "val", "p0") or 0)
+    return joined.select("review_id", "split", "stars", M.clip_rating(F.col("mean" if use_mean else "p0")).alias("prediction")), members, use_mean
+
+
+@dataclass
+class RatingModel:
+    """Everything that rating a review takes: input state, the reviews that priors look back on, and the fitted members."""
+    inputs: InputState
+    history: DataFrame
+    members: list[PipelineModel]
+
+    def save(self, out: str) -> None:
+        save_inputs(self.inputs, out)
+        write_table(self.history.select(*HISTORY), f"{out}/rating_history")
+        for i, member in enumerate(self.members):
+            member.write().overwrite().save(f"{out}/rating_model_{i}")
+        config = [("members", str(len(self.members))), ("features", ",".join(ALL_GROUPS)), ("business_term", "biz_effect")]
+        write_table(self.history.sparkSession.createDataFrame(config, "key string, value string"), f"{out}/rating_model_config")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        config = {r["key"]: r["value"] for r in spark.read.parquet(f"{path}/rating_model_config").collect()}
+        members = [PipelineModel.load(f"{path}/rating_model_{i}") for i in range(int(config["members"]))]
+        return cls(load_inputs(spark, path), spark.read.parquet(f"{path}/rating_history"), members)
+
+    def rate(self, business: DataFrame, reviews: DataFrame, users: DataFrame) -> DataFrame:
+        """review_id and predicted_rating in [1, 5] of all reviews whose author has a profile and whose date is valid.  Nothing is refitted."""
+        rows = stage(new_rows(business, reviews, users, self.inputs))
+        inputs = model_inputs(rows, business, self.inputs, FT.priors_from(rows, self.history))
+        return member_predictions(self.members, inputs).select("review_id", M.clip_rating(F.col("mean")).alias("predicted_rating"))
+
+
+HISTORY = ["review_id", "user_id", "business_id", "stars", "date", "latitude", "longitude", "price_range"]
 
 
 def train_rating_model(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
-    """Final star predictor: seeded five-class forests, ensembled when that helps on validation."""
+    """Final star predictor: seeded five-class forests, ensembled when that helps on validation.
+
+    The model with all its input state and its test errors per segment are written under ``out``, by default a new folder.
+    """
+    out = out or run_dir(spark, "rating-model")
     ri = rating_inputs(spark, base, keys)
-    pred, models, use_mean = ensemble_predictions(ri)
-    if out:
-        for s, m in zip(SEEDS, models):
-            m.write().overwrite().save(f"{out}/rating_model_seed{s}")
-        spark.createDataFrame([("ensemble", str(use_mean)), ("groups", ",".join(ALL_GROUPS))], "key string, value string") \
-            .write.mode("overwrite").parquet(f"{out}/rating_model_config")
-        flags = FT.warm_cold_of(ri.data)
-        seg = M.segment_rows(pred.filter(F.col("split") == "test"), flags)
-        write_table(seg.groupBy("segment").agg(*M.error_aggs()), f"{out}/rating_segments")
+    pred, members, use_mean = fit_ensemble(ri)
+    RatingModel(ri.state, ri.data, members if use_mean else members[:1]).save(out)
+    seg = M.segment_rows(pred.filter(F.col("split") == "test"), FT.warm_cold_of(ri.data))
+    write_table(seg.groupBy("segment").agg(*M.error_aggs()), f"{out}/rating_segments")
     return pred
 
 
@@ -347,7 +368,7 @@ def feature_ablation(spark: SparkSession, base: str, keys=None, reg: float = 0.0
     for name, groups in ABLATION_GROUPS.items():
         for use_id in (True, False):
             stages = feature_stages(groups, use_id) + [
-                LinearRegression(featuresCol="features", labelCol="stars", regParam=reg, elasticNetParam=0.0)]
+                LinearRegression(featuresCol="features", labelCol="stars", regParam=reg, elasticNetParam=0.0, solver="l-bfgs")]
             model = Pipeline(stages=stages).fit(_train(ri.table))
             pred = model.transform(_eval_rows(ri.table))
             rows.append((name, use_id, rmse_of(pred, "val"), rmse_of(pred, "test")))
@@ -355,32 +376,46 @@ def feature_ablation(spark: SparkSession, base: str, keys=None, reg: float = 0.0
 
 
 def seed_stability(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
-    """Mean and population deviation of clipped test RMSE over seeds per model, and the gap to the best model."""
+    """Mean and population deviation of clipped test RMSE over seeds per model, and the gap to the best model.
+
+    Every seed draws its own train rows or trees.  The RMSE per seed is written under ``out``, by default a new folder.
+    """
+    out = out or run_dir(spark, "seed-stability")
     ri = rating_inputs(spark, base, keys)
-    per_seed = []
+    test, per_seed = ri.table.filter(F.col("split") == "test"), []
     for s in SEEDS:
-        m, _ = fit_regressor(ri, "squared", s)
-        per_seed.append(("regressor", s, rmse_of(m.transform(_eval_rows(ri.table)), "test")))
-        m, _ = fit_interaction(ri, True)
-        per_seed.append(("interaction", s, rmse_of(m.transform(_eval_rows(ri.table)), "test")))
-        m, _ = fit_classifier(ri, "forest", s)
-        per_seed.append(("classifier", s, rmse_of(decode(m.transform(_eval_rows(with_class_label(ri.table)))), "test", "expected")))
-    seeds_df = spark.createDataFrame(per_seed, "model string, seed int, rmse double")
-    if out:
-        write_table(seeds_df, f"{out}/seed_rmse")
-    agg = seeds_df.groupBy("model").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("sd_rmse"))
+        fits = {"regressor": (fit_regressor(ri, "squared", s), "prediction"), "interaction": (fit_interaction(ri, True, s), "prediction"),
+                "classifier": (fit_classifier(ri, "forest", s), "expected")}
+        per_seed += [(name, s, rmse_of(predict(found.model, test), "test", col)) for name, (found, col) in fits.items()]
+    write_table(spark.createDataFrame(per_seed, "model string, seed int, rmse double"), f"{out}/seed_rmse")
+    agg = spark.read.parquet(f"{out}/seed_rmse").groupBy("model").agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("sd_rmse"))
     return agg.select("model", "mean_rmse", "sd_rmse",
                       (F.col("mean_rmse") - F.min("mean_rmse").over(Window.partitionBy())).alias("gap_to_best"))
 
 
-def save_rating_model(spark: SparkSession, base: str, keys=None) -> str:
-    """Train the final model and save it with its configuration under a new folder; returns the folder."""
-    out = run_dir(spark, "rating-model")
-    train_rating_model(spark, base, keys, out)
-    return out
-
-
-def load_rating_members(path: str) -> list[PipelineModel]:
-    return [PipelineModel.load(f"{path}/rating_model_seed{s}") for s in SEEDS]
-
+def select_rating_model(spark: SparkSession, base: str, keys=None, out: str | None = None) -> DataFrame:
+    """Every rating model in several settings: all validation scores, and the test errors of each model's best trial.
 
+    Models are chosen on validation alone; test rows are scored afterwards.  The chosen model is written under ``out``, by default a
+    new folder, with its input state and feature configuration.
+    """
+    out = out or run_dir(spark, "rating-selection")
+    ri = rating_inputs(spark, base, keys)
+    searches = {"regressor_squared": fit_regressor(ri, "squared"), "regressor_huber": fit_regressor(ri, "huber"),
+                "interaction": fit_interaction(ri, False), "interaction_business": fit_interaction(ri, True), "classifier": fit_classifier(ri)}
+    labels = {"regressor_squared": "depth", "classifier": "penalty"}
+    lowest = {name: min(score for _, score in found.trials) for name, found in searches.items()}
+    chosen = min(searches, key=lambda name: (lowest[name], name))
+    test, rows = ri.table.filter(F.col("split") == "test"), []
+    for name, found in searches.items():
+        col = "expected" if name == "classifier" else "prediction"
+        rmse, mae = M.regression_metrics(predict(found.model, test), "stars", col).select("rmse", "mae").first()
+        for trial, (setting, score) in enumerate(found.trials, 1):
+            best = setting == found.setting
+            rows.append((name, trial, f"{labels.get(name, 'penalty')}={setting}", score, best, best and name == chosen, rmse if best else None, mae if best else None))
+    model = searches[chosen]
+    save_inputs(ri.state, out)
+    model.model.write().overwrite().save(f"{out}/chosen_model")
+    config = [("model", chosen), ("setting", str(model.setting)), ("features", ",".join(model.model.stages[-2].getInputCols()))]
+    write_table(spark.createDataFrame(config, "key string, value string"), f"{out}/chosen_config")
+    return spark.createDataFrame(rows, "model string, trial int, setting string, val_rmse double, best boolean, chosen boolean, test_rmse double, test_mae double")

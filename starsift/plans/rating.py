@@ -8,6 +8,7 @@ executors.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starsift.operators.staging import stage
 from starsift.operators.stats import time_quantiles
 from starsift.plans import slicing
 from starsift.plans import sql as Q
+from starsift.session import run_dir
 from starsift.sources.tables import write_table
 
 RATING_COLUMNS = [
@@ -112,6 +114,22 @@ def apply_rating_state(rows: DataFrame, state: RatingState) -> DataFrame:
         .select(*RATING_COLUMNS)
 
 
+def save_rating_state(spark: SparkSession, state: RatingState, out: str) -> None:
+    """Write the price median, category list and split cuts as one table of names and values."""
+    rows = [("price_median", None if state.price_median is None else str(state.price_median))]
+    rows += [(f"category_{i + 1}", c) for i, c in enumerate(state.top_categories)]
+    rows += [(q, None if v is None else str(v)) for q, v in (("q70", state.q70), ("q85", state.q85))]
+    write_table(spark.createDataFrame(rows, "name string, value string"), f"{out}/rating_state")
+
+
+def load_rating_state(spark: SparkSession, path: str) -> RatingState:
+    found = {r["name"]: r["value"] for r in spark.read.parquet(f"{path}/rating_state").collect()}
+    n = sum(name.startswith("category_") for name in found)
+    cuts = [None if found[q] is None else datetime.fromisoformat(found[q]) for q in ("q70", "q85")]
+    median = found["price_median"]
+    return RatingState(None if median is None else float(median), [found[f"category_{i + 1}"] for i in range(n)], *cuts)
+
+
 def rating_dataset(spark: SparkSession, base: str, keys: list[str] | None = None,
                    out: str | None = None) -> tuple[DataFrame, RatingState]:
     """Build the dataset over the city slice ``keys`` (all cities when None); optionally write it.
@@ -128,17 +146,17 @@ def rating_dataset(spark: SparkSession, base: str, keys: list[str] | None = None
     if out:
         write_table(data, f"{out}/rating_dataset")
         write_table(quarantined_reviews(s["reviews"]), f"{out}/quarantine")
-        state_df = spark.createDataFrame(
-            [("price_median", None if state.price_median is None else str(state.price_median))]
-            + [(f"category_{i + 1}", c) for i, c in enumerate(state.top_categories)]
-            + [("q70", str(state.q70)), ("q85", str(state.q85))], "name string, value string")
-        write_table(state_df, f"{out}/rating_state")
+        save_rating_state(spark, state, out)
+        data = spark.read.parquet(f"{out}/rating_dataset")
     return data, state
 
 
-def build_rating_dataset(spark: SparkSession, base: str, keys: list[str] | None = None) -> DataFrame:
-    """One row per review: business and author attributes, account age, price fill, top-category flags, time split."""
-    return rating_dataset(spark, base, keys)[0]
+def build_rating_dataset(spark: SparkSession, base: str, keys: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """One row per review: business and author attributes, account age, price fill, top-category flags, time split.
+
+    The dataset, the quarantined reviews and the fitted state are written under ``out``, by default a new folder.
+    """
+    return rating_dataset(spark, base, keys, out or run_dir(spark, "rating-dataset"))[0]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
