@@ -17,7 +17,8 @@ from starsift.functions import business as B
 from starsift.functions.time import calendar_columns, haversine_km, seconds_between
 from starsift.operators import scaling as Z
 from starsift.operators.history import as_of_aggregates, past_aggregates
-from starsift.operators.stats import pairwise_pearson, pearson
+from starsift.operators.staging import stage
+from starsift.operators.stats import pairwise_pearson, pearson, sorted_running_sums
 from starsift.plans import slicing
 from starsift.plans.rating import NUMERIC_FEATURES, rating_dataset
 from starsift.session import run_dir
@@ -555,3 +556,51 @@ CORRELATION_MATRIX_SQL = COLLINEAR_PAIRS_SQL.replace(
 SPLIT_BALANCE_SQL = f"""WITH {_rating_sql()}
     SELECT split, CAST(count(*) AS BIGINT) AS n, count(*) / sum(count(*)) OVER () AS share, avg(stars) AS mean_stars
     FROM ds GROUP BY split"""
+
+
+# ---------------------------------------------------------------- drift
+
+DRIFT_FEATURES = ["stars", *NUMERIC_FEATURES]
+
+
+def drift_of(data: DataFrame, features: list[str]) -> DataFrame:
+    """Per feature and later split: the largest distance between its distribution function and that of train, and both means.
+
+    Equal values are counted per split first.  Running counts over all features at once then come from one range-partitioned
+    prefix sum, so no task sorts a whole feature.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(features)]))
+    parts = ["train", "val", "test"]
+    counts = data.select("split", values.alias("x")).filter("x.v IS NOT NULL").groupBy("x").agg(*[F.count_if(F.col("split") == p).alias(p) for p in parts])
+    counts = stage(counts)
+    totals = counts.groupBy("x.f").agg(*[F.sum(p).alias(f"n_{p}") for p in parts], *[(F.sum(F.col("x.v") * F.col(p)) / F.sum(p)).alias(f"mean_{p}") for p in parts])
+    before = Window.orderBy("f").rowsBetween(Window.unboundedPreceding, -1)  # one row per feature
+    totals = totals.select("*", *[F.coalesce(F.sum(f"n_{p}").over(before), F.lit(0)).alias(f"before_{p}") for p in parts])
+    running = sorted_running_sums(counts, "x", parts).select(F.col("x.f").alias("f"), *[f"run_{p}" for p in parts]).join(F.broadcast(totals), "f")
+    share = {p: F.try_divide(F.col(f"run_{p}") - F.col(f"before_{p}"), F.col(f"n_{p}")) for p in parts}
+    gaps = running.groupBy("f").agg(*[F.max(F.abs(share["train"] - share[p])).alias(f"gap_{p}") for p in parts[1:]],
+                                    *[F.first(F.when(F.col(f"n_{p}") > 0, F.col(f"mean_{p}"))).alias(f"mean_{p}") for p in parts])
+    names = data.sparkSession.createDataFrame(list(enumerate(features)), "f int, feature string")
+    rows = F.explode(F.array(*[F.struct(F.lit(p).alias("split"), F.col(f"gap_{p}").alias("gap"), F.col("mean_train").alias("train_mean"), F.col(f"mean_{p}").alias("split_mean"))
+                               for p in parts[1:]]))
+    found = names.join(gaps, "f", "left").select("feature", rows.alias("r")).select("feature", "r.*")
+    whole = F.col("train_mean").isNotNull() & F.col("split_mean").isNotNull()
+    return found.select("feature", "split", *[F.when(whole, F.col(c)).alias(c) for c in ("gap", "train_mean", "split_mean")])
+
+
+def feature_drift(spark: SparkSession, base: str, keys=None) -> DataFrame:
+    """Distance between the training distribution of each rating feature and that of validation and test."""
+    return drift_of(rating_dataset(spark, base, keys)[0], DRIFT_FEATURES)
+
+
+FEATURE_DRIFT_SQL = f"""WITH {_rating_sql()},
+    lg AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, split, CAST({c} AS DOUBLE) AS v FROM ds" for c in DRIFT_FEATURES)}),
+    c AS (SELECT feature, v, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'val') AS b, count(*) FILTER (split = 'test') AS c
+      FROM lg WHERE v IS NOT NULL GROUP BY ALL),
+    r AS (SELECT feature, sum(a) OVER w / sum(a) OVER t AS fa, sum(b) OVER w / sum(b) OVER t AS fb, sum(c) OVER w / sum(c) OVER t AS fc
+      FROM c WINDOW w AS (PARTITION BY feature ORDER BY v), t AS (PARTITION BY feature)),
+    g AS (SELECT feature, 'val' AS split, max(abs(fa - fb)) AS gap FROM r GROUP BY feature
+      UNION ALL SELECT feature, 'test', max(abs(fa - fc)) FROM r GROUP BY feature),
+    m AS (SELECT feature, split, avg(v) AS m FROM lg GROUP BY ALL)
+    SELECT g.feature, g.split, gap, a.m AS train_mean, b.m AS split_mean FROM g JOIN m a ON a.feature = g.feature AND a.split = 'train'
+      JOIN m b ON b.feature = g.feature AND b.split = g.split"""
