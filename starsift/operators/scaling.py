@@ -40,7 +40,7 @@ def clip(expr: Column, bounds: tuple[float, float]) -> Column:
     return F.when(expr.isNotNull(), F.least(F.greatest(expr.cast("double"), F.lit(lo)), F.lit(hi)))
 
 
-def sorted_vocab(values: DataFrame, col: str, start: int = 1, prefix_len: int = 2) -> DataFrame:
+def sorted_vocab(values: DataFrame, col: str, start: int = 1, prefix_len: int = 3) -> DataFrame:
     """Distinct non-null values numbered in sorted order from ``start``, ranked without a one-task sort."""
     d = values.select(F.col(col).cast("string").alias(col)).filter(F.col(col).isNotNull()).distinct()
     ranked = hash_rank(d, [], col, prefix_len=prefix_len)

@@ -573,13 +573,13 @@ def drift_of(data: DataFrame, features: list[str]) -> DataFrame:
     parts = ["train", "val", "test"]
     counts = data.select("split", values.alias("x")).filter("x.v IS NOT NULL").groupBy("x").agg(*[F.count_if(F.col("split") == p).alias(p) for p in parts])
     counts = stage(counts)
-    totals = counts.groupBy("x.f").agg(*[F.sum(p).alias(f"n_{p}") for p in parts], *[(F.sum(F.col("x.v") * F.col(p)) / F.sum(p)).alias(f"mean_{p}") for p in parts])
+    totals = counts.groupBy("x.f").agg(*[F.sum(p).alias(f"n_{p}") for p in parts], *[F.try_divide(F.sum(F.col("x.v") * F.col(p)), F.sum(p)).alias(f"mean_{p}") for p in parts])
     before = Window.orderBy("f").rowsBetween(Window.unboundedPreceding, -1)  # one row per feature
     totals = totals.select("*", *[F.coalesce(F.sum(f"n_{p}").over(before), F.lit(0)).alias(f"before_{p}") for p in parts])
     running = sorted_running_sums(counts, "x", parts).select(F.col("x.f").alias("f"), *[f"run_{p}" for p in parts]).join(F.broadcast(totals), "f")
     share = {p: F.try_divide(F.col(f"run_{p}") - F.col(f"before_{p}"), F.col(f"n_{p}")) for p in parts}
     gaps = running.groupBy("f").agg(*[F.max(F.abs(share["train"] - share[p])).alias(f"gap_{p}") for p in parts[1:]],
-                                    *[F.first(F.when(F.col(f"n_{p}") > 0, F.col(f"mean_{p}"))).alias(f"mean_{p}") for p in parts])
+                                    *[F.first(f"mean_{p}").alias(f"mean_{p}") for p in parts])
     names = data.sparkSession.createDataFrame(list(enumerate(features)), "f int, feature string")
     rows = F.explode(F.array(*[F.struct(F.lit(p).alias("split"), F.col(f"gap_{p}").alias("gap"), F.col("mean_train").alias("train_mean"), F.col(f"mean_{p}").alias("split_mean"))
                                for p in parts[1:]]))

@@ -152,15 +152,19 @@ def ridge_param(train: DataFrame, alpha: float) -> float:
     return alpha * (sd or 1.0) / n
 
 
-def ridge_rating(spark: SparkSession, base: str, alpha: float = 1.0, keys=None) -> DataFrame:
-    """Ridge regression (alpha on the weights, free intercept) on 23 scaled features; val and test predictions."""
-    t = rating_inputs(spark, base, keys).table
+def ridge_predictions(t: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """Validation and test predictions of the ridge model fitted on the train rows of the input table."""
     lr = LinearRegression(featuresCol="features", labelCol="stars", solver="normal", standardization=False,
                           elasticNetParam=0.0, regParam=ridge_param(_train(t), alpha), fitIntercept=True)
     model = Pipeline(stages=[VectorAssembler(inputCols=RIDGE_FEATURES, outputCol="features"), lr]).fit(_train(t))
     return _out(model.transform(_eval_rows(t)))
 
 
+def ridge_rating(spark: SparkSession, base: str, alpha: float = 1.0, keys=None) -> DataFrame:
+    """Ridge regression (alpha on the weights, free intercept) on 23 scaled features; val and test predictions."""
+    return ridge_predictions(rating_inputs(spark, base, keys).table, alpha)
+
+
 # ---------------------------------------------------------------- regressors
 
 def regressor_stages(loss: str, seed: int, groups=None):
@@ -346,9 +350,9 @@ def train_rating_model(spark: SparkSession, base: str, keys=None, out: str | Non
 
 def leaderboard(spark: SparkSession, base: str, keys=None) -> DataFrame:
     """Test metrics of the four baselines and the ridge model, ranked by RMSE, with the gain over the bias baseline."""
-    data, _ = rating_dataset(spark, base, keys)
-    base_long = M._long(M.baseline_predictions(data)).select("model", "stars", "prediction")
-    ridge = ridge_rating(spark, base, keys=keys).filter(F.col("split") == "test") \
+    ri = rating_inputs(spark, base, keys)
+    base_long = M._long(M.baseline_predictions(ri.data)).select("model", "stars", "prediction")
+    ridge = ridge_predictions(ri.table).filter(F.col("split") == "test") \
         .select(F.lit("ridge").alias("model"), "stars", "prediction")
     return M.leaderboard_of(base_long.unionByName(ridge))
 

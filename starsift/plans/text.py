@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from starsift.functions import text as X
 from starsift.operators.dedupe import unique_reviews
 from starsift.operators.ranking import hash_rank, seeded_hash, smallest_by_hash
+from starsift.operators.staging import stage
 from starsift.plans import metrics as M
 from starsift.plans import sql as Q
+from starsift.session import run_dir
 from starsift.sources.tables import read_source, write_table
 
 SENTIMENT_NAMES = {0: "negative", 1: "neutral", 2: "positive"}
@@ -242,11 +244,17 @@ def fit_token_vocab(train: DataFrame, min_count: int = 2, first_id: int = 2) ->
     return ranked.select("token", "n", (F.col("_pos") + first_id).cast("int").alias("id"))
 
 
+#: Reviews are dealt over so many copies of the vocabulary, so that a common token never meets it in one task.
+VOCABULARY_COPIES = 8
+
+
 def encode_tokens(df: DataFrame, vocab: DataFrame, width: int = 200, key: str = "review_id") -> DataFrame:
     """Token ids in text order (unknown = 1), cut to width, right-padded with 0; plus the uncut token count."""
     tok = df.select(key, X.tokens("text").alias("_t"))
     pos = tok.select(key, F.posexplode(F.slice("_t", 1, width)).alias("pos", "token"))
-    ids = pos.join(vocab.select("token", "id"), "token", "left").groupBy(key).agg(
+    copies = vocab.select("token", "id", F.explode(F.sequence(F.lit(0), F.lit(VOCABULARY_COPIES - 1))).alias("copy"))
+    dealt = pos.withColumn("copy", F.pmod(F.xxhash64(key), F.lit(VOCABULARY_COPIES)).cast("int"))
+    ids = dealt.join(copies, ["token", "copy"], "left").groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("pos", F.coalesce("id", F.lit(1)).alias("id")))).alias("_p"))
     out = tok.select(key, F.size("_t").cast("int").alias("n_tokens")).join(ids, key, "left")
     seq = F.coalesce(F.transform("_p", lambda s: s["id"]), F.array().cast("array<int>"))
@@ -255,12 +263,14 @@ def encode_tokens(df: DataFrame, vocab: DataFrame, width: int = 200, key: str =
 
 
 def encode_review_tokens(spark: SparkSession, base: str, width: int = 200, out: str | None = None) -> DataFrame:
-    """Token vocabulary fitted on training reviews and fixed-width token-id sequences for every review."""
-    s = sentiment_split(spark, base)
-    vocab = fit_token_vocab(s.filter(F.col("split") == "train"))
-    if out:
-        write_table(vocab, f"{out}/token_vocab")
-    enc = encode_tokens(s, vocab, width)
+    """Token vocabulary fitted on training reviews and fixed-width token-id sequences for every review.
+
+    The vocabulary is written under ``out``, by default a new folder.
+    """
+    out = out or run_dir(spark, "review-tokens")
+    s = stage(sentiment_split(spark, base).select("review_id", "split", "text"))
+    write_table(fit_token_vocab(s.filter(F.col("split") == "train")), f"{out}/token_vocab")
+    enc = encode_tokens(s, spark.read.parquet(f"{out}/token_vocab"), width)
     return s.select("review_id", "split").join(enc, "review_id").select("review_id", "split", "ids", "n_tokens")
 
 
