@@ -26,6 +26,8 @@ SEED = 42
 #: Fingerprints compared in one task; larger buckets are split into a grid of such cells.
 CELL = 32768
 QUERIES = 256
+#: Bucket entries that one task compares, on average.
+TASK = 1 << 17
 ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -137,7 +139,9 @@ def link_fingerprints(distinct: DataFrame, radius: int = RADIUS, cell: int = CEL
             a, b = np.concatenate(links).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    return buckets.mapInArrow(compare, "a long, b long")
+    # Buckets are small in bytes but not in work, so their number of tasks follows from the entries.
+    tasks = 1 + distinct.count() * len(masks) // TASK
+    return buckets.repartition(tasks).mapInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
