@@ -146,12 +146,20 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     runs = (passes.withColumn("run", F.sum(F.when(joined, 0).otherwise(1)).over(order))
             .groupBy("key", "chunk", "row", "turn", "run").agg(F.min("first").alias("first"), F.sum("words").alias("words"))
             .groupBy("key", "chunk", "row").agg(F.collect_list(F.struct("first", "words")).alias("runs")))
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # a word and the space after it; space before the first word stands alone
+    # A word and the space after it; space before the first word stands alone.
+    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    partly = F.exists("runs", lambda run: run["words"] < F.col("size"))
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice("pieces", F.col("run.first").cast("int") + 1 + lead, F.col("run.words").cast("int")), "")
-    text = F.when(F.col("run.words") == F.col("size"), F.col("text")).otherwise(cut)
-    out = (placed.join(runs, ["key", "chunk", "row"]).withColumn("run", F.explode("runs"))
-           .withColumn("pieces", F.when(F.col("run.words") < F.col("size"), pieces)).withColumn("taken", text))
+    # As the one element of an array, the split text is computed once for all runs of a document.
+    split = F.array(F.struct(F.when(partly, pieces).alias("pieces"), lead.alias("lead")))
+
+    def taken(of: F.Column, run: F.Column) -> F.Column:
+        stretch = F.array_join(F.slice(of["pieces"], run["first"].cast("int") + 1 + of["lead"], run["words"].cast("int")), "")
+        return F.when(run["words"] == F.col("size"), F.col("text")).otherwise(stretch)
+
+    texts = F.flatten(F.transform(split, lambda of: F.transform("runs", lambda run: taken(of, run))))
+    bare = F.col("doc").withField("text", F.lit(None).cast("string"))  # else each run would carry the whole text along
+    out = placed.join(runs, ["key", "chunk", "row"]).select(bare.alias("doc"), F.explode(texts).alias("taken"))
     return unboxed(out, docs, "taken")
 
 
