@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from starsift.llm.tables import keep, read
 from starsift.llm.vectors import cosines, matrix, unit, usable
 
-CENTROIDS = 32
+#: Centroids per half: at least so many, and more on large tables, so that a cell holds about CELL_ROWS entries.
+CENTROIDS, CELL_ROWS = 32, 64
+#: Sampled vectors that each centroid needs.
+POINTS = 64
 #: Vectors that the centroids and the audit are drawn from; the index itself holds every row.
 SAMPLE = 20_000
 AUDIT_QUERIES = 500
@@ -86,6 +89,11 @@ class MultiIndex:
         return out
 
 
+def centroids_for(rows: int, sample: int = SAMPLE) -> int:
+    """Centroids per half for an index of ``rows`` entries."""
+    return max(CENTROIDS, min(int((rows / CELL_ROWS) ** 0.5), sample // POINTS))
+
+
 def fit_index(sample: np.ndarray, neighbours: int, centroids: int = CENTROIDS, recall: float = TARGET_RECALL) -> MultiIndex:
     """Centroids from unit vectors, and the share of entries to visit for ``recall`` of the true neighbours in the sample.
 
@@ -109,18 +117,24 @@ def fit_index(sample: np.ndarray, neighbours: int, centroids: int = CENTROIDS, r
     return index
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, centroids: int = CENTROIDS, recall: float = TARGET_RECALL,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, centroids: int | None = None, recall: float = TARGET_RECALL,
                        sample: int = SAMPLE, part_rows: int = PART_ROWS) -> DataFrame:
     """For each row of ``queries``, its nearest rows of ``vectors`` (both vec_id, embedding) by cosine.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores rank by smaller vec_id, and a row is
     never its own neighbour.  Vectors without a direction take no part.  Fewer candidates than
-    ``neighbours`` are all returned.
+    ``neighbours`` are all returned.  Of rows with the same vec_id, the one with the greatest vector counts.
+    ``centroids`` follows the number of rows unless it is given.
 
     Of identical vectors, only the ``neighbours + 1`` with the smallest ids can be among the nearest, so the
     index holds no more of them and a very common vector fills no task.
     """
-    usable_rows = vectors.filter(usable() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+
+    def one_per_id(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(usable() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+    usable_rows = one_per_id(vectors)
     for salt in (F.pmod(F.xxhash64("vec_id"), F.lit(64)), F.lit(0)):
         copies = Window.partitionBy("embedding", "salt").orderBy("vec_id")
         usable_rows = usable_rows.withColumn("salt", salt).withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= neighbours + 1)
@@ -130,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     if not total:
         return empty
     drawn = entries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample).select("embedding").toArrow().column(0)
-    index = fit_index(unit(matrix(drawn if len(drawn) else entries.select("embedding").limit(sample).toArrow().column(0))), neighbours, centroids, recall)
+    index = fit_index(unit(matrix(drawn if len(drawn) else entries.select("embedding").limit(sample).toArrow().column(0))), neighbours,
+                      centroids or centroids_for(total, sample), recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(query)), part.column(1).take(pa.array(query)), pa.array(i, pa.int32()), cells],
                                                  names=["query_id", "query", "i", "cells"])
 
-    asked = queries.filter(usable()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    asked = one_per_id(queries)
     blocks = max(1, -(-asked.count() // part_rows))
     routed = asked.mapInArrow(route, "query_id long, query array<double>, i int, cells array<int>")
     # Rows of cells with many entries are split; each part meets every block of queries that visit the row.
