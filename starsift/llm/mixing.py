@@ -16,6 +16,8 @@ from starsift.llm.tables import WORD, boxed, keep, read, unboxed
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16384
+#: Slots that one task makes, on average.
+TASK_SLOTS = 262_144
 MAX_REPEATS = 3
 SEED = 42
 # Primes beyond any block count: multiplying by one permutes the numbers below every smaller modulus.
@@ -98,7 +100,9 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
                                                        lambda d: (uniform(d) >= F.col("to") - F.col("part")) & (uniform(d) < F.col("to"))))).otherwise(0)
     counts = s.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))).withColumn("n", F.col("whole") + drawn)
     first = F.sum("n").over(Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    total = sources.agg(F.sum(F.col("target") / block_words)).first()[0] or 0
     slots = (counts.withColumn("first", first).filter("n > 0")
+             .repartition(int(total // TASK_SLOTS) + 1, "key", "shard")  # else each source's slots would be made in one task
              .select("shard", "key", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot"))
              .filter(F.col("slot") < F.col("blocks") * max_repeats))
     turn = F.floor(F.col("slot") / F.col("blocks"))
