@@ -55,13 +55,15 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     return levelled.withColumn("target", F.when(F.col("full"), limit.cast("double")).otherwise(rest * share)).drop("full")
 
 
-def place_documents(docs: DataFrame) -> DataFrame:
+def place_documents(docs: DataFrame, texts: bool = True) -> DataFrame:
     """Add ``key``, ``size`` (words), ``row`` and ``start`` (words before the document in its source) to ``docs``.
 
     Running sums are formed in two levels, within about sqrt(n) chunks of a source and over their totals, so
-    no task sorts a whole source.
+    no task sorts a whole source.  Without ``texts``, the sizes are kept apart from the texts, whose words are then counted only once.
     """
     sized = docs.withColumns({"key": source_key(), "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "_tie": F.xxhash64("text")})
+    if not texts:
+        sized = keep(sized.drop("text"), "sizes")
     chunks = max(1, round(docs.count() ** 0.5))
     sized = sized.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "_tie"), F.lit(chunks)))
     totals = sized.groupBy("key", "chunk").agg(F.sum("size").alias("held"))
@@ -114,17 +116,18 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS,
-        seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+        seed: int = SEED, texts: bool = True) -> tuple[DataFrame, DataFrame]:
     """Mix ``docs`` (doc_id, text, source and any others) to ``weights`` (key of ``source_key``, weight).
 
     Returns the placed documents, with ``key``, ``chunk``, ``row``, ``size``, ``start``, ``source_size`` and
     ``target``, and the words taken: rows ``key``, ``chunk``, ``row``, ``first``, ``words``, ``times``, one for each part of
-    a document in a taken block.  Without ``weights``, sources weigh 1, 2, 3 in turn.
+    a document in a taken block.  Without ``weights``, sources weigh 1, 2, 3 in turn.  Without ``texts``, the placed
+    documents have no text, which takes less work.
 
     Documents without words are never taken.  Repeated rows are separate documents.  A null source is a
     source.  Sources that ``weights`` lacks are left out.  The same input gives the same mix.
     """
-    placed = place_documents(docs)
+    placed = place_documents(docs, texts)
     sizes = placed.groupBy("key").agg(F.sum("size").alias("source_size"))
     sources = keep(source_targets(sizes.join(weights if weights is not None else cycle_weights(docs), "key"), max_repeats), "sources")
     placed = placed.join(sources.select("key", "source_size", "target"), "key")
@@ -169,7 +172,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document, with its source's size and target."""
-    placed, parts = mix(read(spark, folder, "documents", "doc_id", "text", "source"))
+    placed, parts = mix(read(spark, folder, "documents", "doc_id", "text", "source"), texts=False)
     taken = parts.groupBy("key", "chunk", "row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    return (placed.drop("text").join(taken, ["key", "chunk", "row"], "left")
+    return (placed.join(taken, ["key", "chunk", "row"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
