@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import business as B
@@ -66,11 +66,12 @@ def fit_encoders(data: DataFrame, business: DataFrame, min_cat: int = 20) -> Enc
     cats = train_biz.select(F.explode(B.category_list("categories")).alias("category")) \
         .groupBy("category").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_cat)
     cat_vocab = Z.sorted_vocab(cats, "category")
-    scaler = Z.fit_standard(train, {c: _num_expr(c) for c in NUM_COLUMNS})
+    scaler = Z.fit_standard(train, {c: encoded_number(c) for c in NUM_COLUMNS})
     return EncoderState(city_vocab, biz_vocab, cat_vocab, scaler)
 
 
-def _num_expr(c: str):
+def encoded_number(c: str) -> Column:
+    """One of the encoded numbers before standardisation."""
     x = F.col(c).cast("double")
     return F.log1p(x) if c in NUM_LOG else x
 
@@ -95,7 +96,7 @@ def encode(data: DataFrame, business: DataFrame, state: EncoderState) -> DataFra
     d = Z.lookup(d, state.biz_vocab, "business_id", "biz_idx")
     cats = business_category_ids(business, state.cat_vocab)
     d = d.join(cats, "business_id", "left")
-    num = F.array(*[F.coalesce(Z.standardise(_num_expr(c), state.scaler[c]), F.lit(0.0)) for c in NUM_COLUMNS])
+    num = F.array(*[F.coalesce(Z.standardise(encoded_number(c), state.scaler[c]), F.lit(0.0)) for c in NUM_COLUMNS])
     return d.select("review_id", "split", "stars", "city_idx", "biz_idx",
                     pad_ids(F.col("ids"), N_CATEGORY_SLOTS).alias("cat_ids"), num.alias("num"))
 
@@ -311,14 +312,18 @@ def assert_one_to_one(left: DataFrame, right: DataFrame, key: str) -> None:
         raise ValueError(f"join on {key} is not one-to-one")
 
 
-def _logged_priors(priors: DataFrame, g: float) -> DataFrame:
-    """Priors with their gaps filled (means by ``g``) and counts, days and distances on a log scale."""
+def logged_priors(g: float) -> dict[str, Column]:
+    """The prior columns with their gaps filled (means by ``g``) and counts, days and distances on a log scale."""
     filled = {"u_prior_mean": F.coalesce("u_prior_mean", F.lit(g)), "u_days_prev": F.coalesce("u_days_prev", F.lit(3650.0)),
               "b_prior_mean": F.coalesce("b_prior_mean", F.lit(g)), "b_days_prev": F.coalesce("b_days_prev", F.lit(3650.0)),
               "u_cnt": F.col("u_cnt").cast("double"), "b_cnt": F.col("b_cnt").cast("double"),
               "u_has_hist": (F.col("u_cnt") > 0).cast("double"), "b_has_hist": (F.col("b_cnt") > 0).cast("double"),
               "u_geo_dist": F.coalesce("u_geo_dist", F.lit(0.0)), "price_aff": F.coalesce("price_aff", F.lit(0.0))}
-    return priors.select("review_id", *[(F.log1p(filled[c]) if c in PRIOR_LOG else filled[c]).alias(c) for c in PRIOR_COLUMNS])
+    return {c: F.log1p(filled[c]) if c in PRIOR_LOG else filled[c] for c in PRIOR_COLUMNS}
+
+
+def _logged_priors(priors: DataFrame, g: float) -> DataFrame:
+    return priors.select("review_id", *[x.alias(c) for c, x in logged_priors(g).items()])
 
 
 def apply_prior_state(priors: DataFrame, g: float, scaler: dict) -> DataFrame:
