@@ -395,6 +395,21 @@ def target_correlation(spark: SparkSession, base: str, keys=None) -> DataFrame:
     return long.select("feature", "r", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def category_effects(spark: SparkSession, base: str, keys=None) -> DataFrame:
+    """Per top category of the rating dataset: its column name in flat exports, its reviews, and their mean stars against all others'.
+
+    Two categories whose names give the same column name are an error, as a flat table would mix them up.
+    """
+    data, state = rating_dataset(spark, base, keys)
+    names = spark.createDataFrame(list(enumerate(state.top_categories)), "i int, category string").withColumn("column", B.category_slug("category"))
+    if names.select("column").distinct().count() < len(state.top_categories):
+        raise ValueError(f"categories share a column name: {state.top_categories}")
+    has = [F.get("cat_flags", F.lit(i)) == 1 for i in range(len(state.top_categories))]
+    row = data.agg(F.array(*[F.struct(F.lit(i).alias("i"), F.count_if(flag).alias("n_reviews"), F.avg(F.when(flag, F.col("stars"))).alias("mean_stars"),
+                                      F.avg(F.when(~flag, F.col("stars"))).alias("mean_others")) for i, flag in enumerate(has)]).alias("c"))
+    return row.select(F.explode("c").alias("c")).select("c.*").join(names, "i").select("category", "column", "n_reviews", "mean_stars", "mean_others")
+
+
 def collinear_pairs(spark: SparkSession, base: str, keys=None, t: float = 0.7) -> DataFrame:
     """Pairs of rating features with |r| > t on train rows (pairwise-complete rows)."""
     data, _ = rating_dataset(spark, base, keys)
@@ -470,6 +485,12 @@ def _corr_sql(a, b):
             f"(stddev_pop({x}) * stddev_pop({y})) END")
 
 
+CATEGORY_EFFECTS_SQL = f"""WITH {_rating_sql()},
+    c AS (SELECT unnest(cats) AS category, generate_subscripts(cats, 1) AS i FROM fit)
+    SELECT category, 'cat_' || regexp_replace(regexp_replace(lower(category), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS column,
+      count(*) FILTER (WHERE cat_flags[i] = 1) AS n_reviews, avg(stars) FILTER (WHERE cat_flags[i] = 1) AS mean_stars,
+      avg(stars) FILTER (WHERE cat_flags[i] = 0) AS mean_others FROM ds, c GROUP BY category"""
+
 TARGET_CORRELATION_SQL = f"""WITH {_rating_sql()},
     r AS ({" UNION ALL ".join(f"SELECT '{k}' AS feature, {_corr_sql('stars', e)} AS r FROM ds WHERE split = 'train'" for k, e in _feature_sql())})
     SELECT feature, r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, feature) AS INTEGER) AS rank FROM r"""

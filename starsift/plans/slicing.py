@@ -6,7 +6,7 @@ the reviews' authors); ids never pass through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import business as B
@@ -147,10 +147,12 @@ def choose_city_slice(spark: SparkSession, base: str, min_reviews: int = 100_000
                           S.norm_entropy(counts).alias("h"), ((F.col("c1") + F.col("c2")) / total).alias("neg_share"))
     kept = scored.filter((F.col("total") >= lo) & (F.col("total") <= hi) & (F.col("tips") >= min_pool_tips)
                          & (F.col("h") >= min_entropy))
-    w = Window.orderBy(F.col("tips").desc(), F.abs(F.col("total") - target), F.col("cities"))
-    return kept.select("cities", F.col("n_cities").cast("int"), F.col("total").cast("bigint").alias("total_reviews"),
-                       F.col("tips").cast("bigint").alias("total_tips"), F.bround("h", 4).alias("entropy"),
-                       "neg_share", F.row_number().over(w).cast("int").alias("rank"))
+    # All kept pools are ranked by ranges, as there can be very many.
+    order = F.struct((-F.col("tips")).alias("tips"), F.abs(F.col("total") - target).alias("off"), "cities")
+    ranked = S.sorted_running_sums(kept.withColumns({"order": order, "one": F.lit(1)}), "order", ["one"])
+    return ranked.select("cities", F.col("n_cities").cast("int"), F.col("total").cast("bigint").alias("total_reviews"),
+                         F.col("tips").cast("bigint").alias("total_tips"), F.bround("h", 4).alias("entropy"),
+                         "neg_share", F.col("run_one").cast("int").alias("rank"))
 
 
 def manifest_sql(keys: list[str]) -> str:

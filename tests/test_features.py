@@ -12,6 +12,7 @@ CASES = [
     (FT.warm_cold_shares, FT.WARM_COLD_SHARES_SQL),
     (FT.target_correlation, FT.TARGET_CORRELATION_SQL),
     (FT.collinear_pairs, FT.COLLINEAR_PAIRS_SQL),
+    (FT.category_effects, FT.CATEGORY_EFFECTS_SQL),
     (FT.oov_rates, FT.OOV_RATES_SQL),
     (FT.build_time_features, FT.BUILD_TIME_FEATURES_SQL),
     (FT.fit_rating_encoders, FT.FIT_RATING_ENCODERS_SQL),

@@ -101,3 +101,21 @@ def test_every_model_varies_with_its_seed(spark):
     for r in rows:
         mean = sum(per_seed[r.model]) / 3
         assert r.sd_rmse > 0 and r.mean_rmse == pytest.approx(mean) and r.gap_to_best == pytest.approx(mean - lowest)
+
+
+def test_every_feature_group_beats_the_train_mean(spark):
+    data = RA.rating_dataset(spark, BASE)[0]
+    mean = data.filter("split = 'train'").agg(F.avg("stars")).first()[0]
+    limit = data.filter("split = 'test'").agg(F.sqrt(F.avg((F.col("stars") - mean) ** 2))).first()[0]
+    rows = MD.feature_ablation(spark, BASE).collect()
+    assert sorted((r.feature_group, r.use_business_id) for r in rows) == sorted((g, i) for g in MD.ABLATION_GROUPS for i in (True, False))
+    assert all(r.test_rmse < limit for r in rows) and len({r.test_rmse for r in rows}) == len(rows)
+
+
+def test_text_models_are_chosen_on_validation(spark):
+    board = TM.text_model_leaderboard(spark, BASE).toPandas()
+    assert set(board.model[board.task == "mismatch"]) == set(TM.MISMATCH_VARIANTS)
+    for _, own in board.groupby("task"):
+        assert list(own.model[own.chosen]) == [own.sort_values(["val_score", "model"], ascending=[False, True]).model.iloc[0]]
+    sentiment = board[board.task == "sentiment"].set_index("model")
+    assert sentiment.test_score[sentiment.chosen].iloc[0] > sentiment.test_score["lexicon_rule"]
