@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by hierarchical navigable small-world graphs.
 
-Distinct vectors are dealt over shards and each shard builds one graph.  Every vector then searches every
-shard with a beam that is widened until an audit against brute force finds no missed link and no query's
-beam is full of links.  Found pairs are verified in double precision, counted and united where they are
-found; only counts and connecting links leave a task.
+Distinct vectors are dealt over shards and each shard builds one graph.  Every vector then searches its own
+shard and those after it, so two shards meet once.  The beam is widened until an audit against brute force
+finds no missed link; a query whose beam is full of links is compared with the whole shard.  Found pairs are
+verified in double precision, counted and united where they are found; only counts and connecting links leave a task.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from starsift.llm.vectors import cosines, distinct_vectors, matrix, unit
 THRESHOLD = 0.9
 LINKS = 16
 BEAM = 32
-#: Vectors in one graph, and queries in one task, on average.
+#: Vectors in one graph, on average.
 SHARD_ROWS = 50_000
 LEAST_SHARDS = 8
 AUDIT_ROWS = 1024
 BATCH = 512
-#: Beam places, queries times width, held at once.
+#: Beam places or cosines, queries times width, held at once.
 HELD = 1 << 22
 #: Far above the rounding errors of cosines in single precision.
 ROUNDING = 5e-6
@@ -142,26 +142,25 @@ class Graph:
         return np.take_along_axis(ids, order, 1), np.take_along_axis(score, order, 1)
 
     def within(self, query: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query, node) of at least cosine ``least``, in parts; a beam full of them is doubled for its query.
+        """Pairs (query, node) of at least cosine ``least``, in parts.
 
-        A beam as wide as the graph is a scan of its vectors.  Wide beams advance fewer queries at once.
+        A query whose beam is full of them may have more, and is compared with all vectors.  That costs less than
+        wider beams, which visit the same dense surroundings again and again.
         """
-        todo = [(np.arange(at, min(at + BATCH, len(query))), beam) for at in range(0, len(query), BATCH)]
-        while todo:
-            rows, width = todo.pop()
-            width = min(width, len(self.vectors))
-            if len(rows) > 1 and len(rows) * width > HELD:
-                todo += [(half, width) for half in np.array_split(rows, 2)]
-            elif width == len(self.vectors):
-                row, node = np.nonzero(query[rows] @ self.vectors.T >= least)
-                yield rows[row], node
-            else:
-                ids, score = self._beam(self.layers[0], query[rows], self._descend(query[rows]), width)
+        dense = [np.arange(len(query))]
+        if beam < len(self.vectors):
+            dense, size = [], max(1, min(BATCH, HELD // beam))
+            for at in range(0, len(query), size):
+                part = query[at:at + size]
+                ids, score = self._beam(self.layers[0], part, self._descend(part), beam)
                 full = score[:, -1] >= least
                 row, column = np.nonzero((score >= least) & ~full[:, None])
-                yield rows[row], ids[row, column]
-                if full.any():
-                    todo.append((rows[full], 2 * width))
+                yield at + row, ids[row, column]
+                dense.append(at + np.flatnonzero(full))
+        rest, size = np.concatenate([np.zeros(0, int), *dense]), max(1, HELD // len(self.vectors))
+        for at in range(0, len(rest), size):
+            row, node = np.nonzero(query[rest[at:at + size]] @ self.vectors.T >= least)
+            yield rest[at + row], node
 
 
 def audited_beam(graph: Graph, query: np.ndarray, least: float, beam: int = BEAM) -> int:
@@ -194,26 +193,30 @@ def link_vectors(distinct: DataFrame, threshold: float = THRESHOLD, shard_rows:
     vector it meets, so a large group of near copies is never written out as pairs.
     """
     total = distinct.count()
-    shards, blocks = max(LEAST_SHARDS, -(-total // shard_rows)), max(1, -(-total // shard_rows))
+    shards = max(LEAST_SHARDS, -(-total // shard_rows))
     dealt = distinct.select("node", "embedding", "copies", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
 
     def build(table: pa.Table) -> pa.Table:
         graph = Graph(unit(matrix(table["embedding"])))
-        layers = pa.array([[x[i] for x in graph.layers] for i in range(table.num_rows)], pa.list_(pa.list_(pa.int32())))
+        links = np.hstack(graph.layers)
+        layers = pa.ListArray.from_arrays(np.arange(len(links) + 1, dtype=np.int32) * links.shape[1], links.ravel())
         return pa.table([*table.select(["shard", "node", "embedding", "copies"]).columns, pa.array(np.arange(table.num_rows), pa.int32()),
                          pa.array([graph.start] * table.num_rows, pa.int32()), layers], names=["shard", "node", "embedding", "copies", "place", "start", "layers"])
 
     graphs = keep(dealt.groupBy("shard").applyInArrow(
-        build, "shard int, node long, embedding array<double>, copies long, place int, start int, layers array<array<int>>"), "graphs")
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = distinct.select(F.col("node").alias("asker"), F.col("embedding").alias("query"), F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int").alias("block"), numbers(shards).alias("shard"))
+        build, "shard int, node long, embedding array<double>, copies long, place int, start int, layers array<int>"), "graphs")
+    numbers = lambda first, last: F.explode(F.sequence(first, last))
+    asked = dealt.select(F.col("node").alias("asker"), F.col("embedding").alias("query"), F.col("copies").alias("weight"), F.col("shard").alias("block"),
+                         numbers("shard", F.lit(shards - 1)).alias("shard"))
 
-    def search(_, left: pa.Table, right: pa.Table) -> pa.Table:
+    def search(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table([np.zeros(0, np.int64)] * 3, names=["node", "fellow", "others"])
         left = left.sort_by("place")
         node, vectors, copies, query = left["node"].to_numpy(), matrix(left["embedding"]), left["copies"].to_numpy(), matrix(right["query"])
-        layers = [np.array([x[layer] for x in left["layers"].to_pylist()], np.int32) for layer in range(len(left["layers"][0]))]
+        links = left["layers"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        layers = [np.ascontiguousarray(x) for x in np.split(links, range(2 * LINKS, links.shape[1], LINKS), axis=1)]  # the lowest has twice as many
+        weight, apart = right["weight"].to_numpy(), key[0] != key[1]
         graph, asked = Graph(unit(vectors), layers, left["start"][0].as_py()), unit(query).astype(np.float32)
         ids, least = np.concatenate([node, right["asker"].to_numpy()]), threshold - 2 * ROUNDING
         group, others = np.arange(len(ids)), np.zeros(len(ids), np.int64)
@@ -221,13 +224,15 @@ def link_vectors(distinct: DataFrame, threshold: float = THRESHOLD, shard_rows:
             for at in range(0, len(rows), 65536):
                 row, near = rows[at:at + 65536], found[at:at + 65536]
                 similar = (cosines(query[row], vectors[near]) >= threshold) & (ids[len(node) + row] != node[near])
-                row, near = len(node) + row[similar], near[similar]
-                np.add.at(others, row, copies[near])
-                group = unite(group, row, near)
+                row, near = row[similar], near[similar]
+                np.add.at(others, len(node) + row, copies[near])
+                if apart:  # these nodes don't search the shard of their askers
+                    np.add.at(others, near, weight[row])
+                group = unite(group, len(node) + row, near)
         linked = (ids != ids[group]) | (others > 0)
         return pa.table([ids[linked], ids[group][linked], others[linked]], names=["node", "fellow", "others"])
 
-    replicated = graphs.withColumn("block", numbers(blocks))
+    replicated = graphs.withColumn("block", numbers(F.lit(0), "shard"))
     return replicated.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, "node long, fellow long, others long")
 
 
