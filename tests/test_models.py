@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from conftest import DATA_DIR
+from starsift.operators.staging import spread, stage
 from starsift.plans import applications as AP
 from starsift.plans import features as FT
 from starsift.plans import metrics as M
@@ -163,5 +164,13 @@ def test_text_features_keep_every_repeated_term(spark):
     words = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 270_000)]
     train = spark.createDataFrame([(" ".join(words), float(i)) for i in range(2)], "text string, stars double")
     sentiment, mismatch = TM.sentiment_features(train), TM.mismatch_features(train)
-    sizes = [len(s.vocabulary) for m in (sentiment, mismatch) for s in m.stages if isinstance(s, CountVectorizerModel)]
-    assert sizes == [270_000, 269_999, 270_000]
+    sizes = [sum(m.transform(train).first()["tf"].values) for m in (sentiment, mismatch)]
+    assert sizes == [270_000 + 269_999, 270_000]  # words and pairs
+    assert TM.vocabulary_of(train).select("token").distinct().count() == 270_000
+    assert not any(isinstance(s, CountVectorizerModel) for m in (sentiment, mismatch) for s in m.stages)  # the driver holds no terms
+
+
+def test_tables_are_spread_by_their_rows(spark):
+    table = stage(spark.range(1000).coalesce(1))
+    assert spread(table, 100).rdd.glom().map(len).collect() == [100] * 10
+    assert spread(table, 1000).rdd.getNumPartitions() == 1
