@@ -92,3 +92,16 @@ def test_audience_equals_rating_every_local_pair(spark, data):
         own = own.sort_values("rank")
         assert list(own["rank"]) == list(range(1, len(ratings) + 1)) and own.user_id.is_unique
         assert all(abs(best[user] - rating) < 1e-6 and abs(rating - top) < 1e-6 for user, rating, top in zip(own.user_id, own.predicted_rating, ratings))
+
+
+def test_pairs_are_dealt_over_many_tasks(spark, monkeypatch):
+    ri, tables, sizes = MD.rating_inputs(spark, BASE), slicing.cut_slice(spark, BASE, None), []
+
+    def rate(members, pairs):
+        sizes.extend(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs.withColumn("mean", F.col("u_prior_mean"))
+
+    monkeypatch.setattr(MD, "member_predictions", rate)
+    monkeypatch.setattr(AU, "PAIRS_PER_TASK", 2000)
+    AU.local_audience(MD.RatingModel(ri.state, ri.data, []), tables["business"], tables["reviews"], tables["users"], max_reviews=100)
+    assert sum(sizes) > 10_000 and max(sizes) < sum(sizes) / 3
