@@ -174,3 +174,10 @@ def test_tables_are_spread_by_their_rows(spark):
     table = stage(spark.range(1000).coalesce(1))
     assert spread(table, 100).rdd.glom().map(len).collect() == [100] * 10
     assert spread(table, 1000).rdd.getNumPartitions() == 1
+
+
+def test_models_are_fitted_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = stage(spark.range(0, 6000 * cores, 1, 1))
+    assert spread(table).rdd.getNumPartitions() == cores
+    assert spread(table.filter("id < 6000")).rdd.getNumPartitions() == 1
