@@ -94,6 +94,28 @@ def test_mismatch_detector_variants(spark, tmp_path):
     assert {r.review_id for r in surest} == {r.review_id for r in best} and all(0 < len(r.excerpt) <= 160 for r in surest)
 
 
+def test_language_model_counts_each_ngram_once_per_text(spark, monkeypatch):
+    monkeypatch.setattr(TM, "COUNTED_CHARS", 7)  # so that texts are cut and counted in parts
+    texts = [(0.0, "Été à la plage"), (0.0, "la la"), (1.0, "😀 the sea, the sea, the sea"), (1.0, "x"), (1.0, "the")]
+    want = {}
+    for label, text in texts:
+        text = text.lower()
+        for size in (1, 2, 3):
+            for at in range(len(text) - size + 1):
+                gram = label, size, " ".join(text[at:at + size])
+                want[gram] = want.get(gram, 0) + 1
+    lower = spark.createDataFrame([(label, text.lower()) for label, text in texts], "label double, text string")
+    found = {}
+    for r in TM.count_grams(lower).collect():
+        (size, gram), = [(i, x[0]) for i, x in enumerate((r.chars, r.g2, r.g3), 1) if x]
+        found[r.label, size, gram] = r.n
+    assert found == want
+    train = spark.createDataFrame(texts, "label double, text string")
+    direct = TM.Pipeline(stages=[*TM.gram_stages(), TM.NaiveBayes(smoothing=0.5)]).fit(train).stages[-1]
+    model = TM.fit_languages(train).stages[-1]
+    assert abs(direct.theta.toArray() - model.theta.toArray()).max() < 1e-9 and abs(direct.pi.toArray() - model.pi.toArray()).max() < 1e-9
+
+
 def test_language_model(spark):
     model, langs, acc = TM.train_language(spark, BASE)
     assert acc >= 0.95
