@@ -70,38 +70,45 @@ def _similarity(common, size_a, size_b):
 def most_similar(likes: DataFrame, k: int = 10, active: int = ACTIVE, block: int = BLOCK) -> DataFrame:
     """For every business in ``likes`` (distinct user_id, business_id): the ``k`` others with the highest share of common admirers.
 
+    Businesses are numbered in the order of their ids, so that the many pairs are moved and kept as numbers; ids come back for the chosen ones.
     Pairs are counted first over users with at most ``active`` likes, whose pairs grow with the likes.  That gives each business a
     lower bound for its k-th best similarity.  The likes of active users are then dealt in blocks over a grid of tasks, and a pair counts
     only if, by the two businesses' numbers of admirers, it could reach the bound of either.  The result is exact.
     """
     per_user = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked"))
     tagged = stage(likes.join(per_user, "user_id"))
-    sizes = stage(tagged.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("liked") > active).alias("busy")))
-    few = tagged.filter(F.col("liked") <= active).select("user_id", "business_id")
-    first = stage(few.withColumnRenamed("business_id", "a").join(few.withColumnRenamed("business_id", "b"), "user_id").filter("a < b")
-                  .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common")))
+    sizes = stage(tagged.groupBy("business_id").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("liked") > active).alias("busy"))
+                  .sort("business_id").withColumn("number", F.monotonically_increasing_id()))
+    tagged = stage(tagged.join(sizes, "business_id").drop("business_id"))
+    few = tagged.filter(F.col("liked") <= active)
+    side = lambda name: few.select("user_id", F.col("number").alias(name), F.col("size").alias(f"size_{name}"))
+    pair = ["a", "b", "size_a", "size_b"]
+    first = stage(side("a").join(side("b"), "user_id").filter("a < b").groupBy(*pair).agg(F.count(F.lit(1)).alias("n_common")))
 
     def both_ways(pairs: DataFrame) -> DataFrame:
-        size = lambda side: sizes.select(F.col("business_id").alias(side), F.col("size").alias(f"size_{side}"))
-        rated = pairs.join(size("a"), "a").join(size("b"), "b").withColumn("similarity", _similarity(F.col("n_common"), F.col("size_a"), F.col("size_b")))
-        ends = F.explode(F.array(F.struct(F.col("a").alias("business_id"), F.col("b").alias("similar_id")),
-                                 F.struct(F.col("b").alias("business_id"), F.col("a").alias("similar_id"))))
-        rank = F.row_number().over(Window.partitionBy("business_id").orderBy(F.desc("similarity"), "similar_id"))
-        return rated.select(ends.alias("e"), "n_common", "similarity").select("e.*", "n_common", "similarity").withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
-
-    bounds = both_ways(first).filter(F.col("rank") == k).select("business_id", F.col("similarity").alias("bound"))
-    busy = tagged.filter(F.col("liked") > active).join(sizes, "business_id").join(bounds, "business_id", "left") \
-        .withColumn("blocks", F.ceil(F.col("liked") / block).cast("int")).withColumn("own", F.pmod(F.xxhash64("business_id"), F.col("blocks")).cast("int")) \
+        ends = F.explode(F.array(F.struct(F.col("a").alias("number"), F.col("b").alias("similar")), F.struct(F.col("b").alias("number"), F.col("a").alias("similar"))))
+        rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("similarity"), "similar"))
+        return pairs.select(ends.alias("e"), "n_common", _similarity(F.col("n_common"), F.col("size_a"), F.col("size_b")).alias("similarity")) \
+            .select("e.*", "n_common", "similarity").withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+
+    def named(chosen: DataFrame) -> DataFrame:
+        return chosen.join(sizes.select("number", "business_id"), "number").join(sizes.select(F.col("number").alias("similar"), F.col("business_id").alias("similar_id")), "similar") \
+            .select("business_id", "rank", "similar_id", "n_common", "similarity")
+
+    if sizes.filter("busy > 0").isEmpty():
+        return named(both_ways(first))
+    bounds = both_ways(first).filter(F.col("rank") == k).select("number", F.col("similarity").alias("bound"))
+    busy = tagged.filter(F.col("liked") > active).join(bounds, "number", "left") \
+        .withColumn("blocks", F.ceil(F.col("liked") / block).cast("int")).withColumn("own", F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int")) \
         .select("user_id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-                F.struct("business_id", "size", "busy", F.coalesce("bound", F.lit(0.0)).alias("bound")).alias("of"))
+                F.struct("number", "size", "busy", F.coalesce("bound", F.lit(0.0)).alias("bound")).alias("of"))
     left = busy.select("user_id", F.col("own").alias("i"), F.col("other").alias("j"), F.col("of").alias("a"))
     right = busy.select("user_id", F.col("other").alias("i"), F.col("own").alias("j"), F.col("of").alias("b"))
     most = F.least("a.busy", "b.busy") + F.least(F.col("a.size") - F.col("a.busy"), F.col("b.size") - F.col("b.busy"))
-    second = left.join(right, ["user_id", "i", "j"]).filter((F.col("a.business_id") < F.col("b.business_id")) & (
+    second = left.join(right, ["user_id", "i", "j"]).filter((F.col("a.number") < F.col("b.number")) & (
         _similarity(most, F.col("a.size"), F.col("b.size")) >= F.least("a.bound", "b.bound"))) \
-        .groupBy(F.col("a.business_id").alias("a"), F.col("b.business_id").alias("b")).agg(F.count(F.lit(1)).alias("n_common"))
-    whole = first.unionByName(second).groupBy("a", "b").agg(F.sum("n_common").alias("n_common"))
-    return both_ways(whole).select("business_id", "rank", "similar_id", "n_common", "similarity")
+        .select(F.col("a.number").alias("a"), F.col("b.number").alias("b"), F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"), F.lit(1).cast("bigint").alias("n_common"))
+    return named(both_ways(first.unionByName(second).groupBy(*pair).agg(F.sum("n_common").alias("n_common"))))
 
 
 def similar_businesses(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

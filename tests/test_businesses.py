@@ -87,6 +87,15 @@ def test_similar_businesses_with_very_active_users(spark):
     assert rows_of(BU.most_similar(df, k=3, active=6, block=7)) == sorted(want, key=repr)
 
 
+def test_pairs_of_businesses_are_kept_as_numbers(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(BU, "stage", lambda df: kept.append(df) or df.checkpoint())
+    likes = spark.createDataFrame([("u", "A"), ("u", "B"), ("v", "A"), ("v", "B"), ("v", "C")], "user_id string, business_id string")
+    assert ("A", 1, "B", 2, 1.0) in rows_of(BU.most_similar(likes))
+    pairs = [df for df in kept if "n_common" in df.columns]
+    assert pairs and all(kind == "bigint" for df in pairs for _, kind in df.dtypes)
+
+
 def test_drift_of_the_worked_example(spark):
     data = spark.createDataFrame([("train", float(n), None) for n in (1, 2, 3, 4)] + [("test", 3.0, 1.0), ("test", 4.0, None)], "split string, a double, b double")
     got = {(r.feature, r.split): tuple(r)[2:] for r in FT.drift_of(data, ["a", "b"]).collect()}
