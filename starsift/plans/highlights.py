@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text as X
 from starsift.operators.dedupe import latest_per_key
-from starsift.operators.staging import stage
+from starsift.operators.staging import stage, tasks_for
 from starsift.plans import sql as Q
 from starsift.sources.tables import read_source
 
 #: Businesses are dealt over so many copies of the term totals, so that a common term never meets all of them in one task.
 COPIES = 8
+#: Reviews whose terms one task counts.
+TASK_REVIEWS = 25_000
+
+
+def near_business(reviews: DataFrame, rows: int = TASK_REVIEWS) -> DataFrame:
+    """``reviews`` (a staged table) in partitions of about ``rows`` rows at most, sorted out by business; one with very many reviews takes several."""
+    return reviews.repartitionByRange(max(1, tasks_for(reviews, rows)), "business_id", "review_id")
 
 
 def highlights_of(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most over-represented terms per business, from one row per review.
 
     Mentions are counted by business and term with partial sums before the shuffle, so neither a business with very many reviews nor a
-    common term gathers its reviews in a task.
+    common term gathers its reviews in a task.  A task counts a bounded number of reviews, of few businesses, so its sums are few as well.
     """
     quote = F.struct(F.col("useful").isNull(), -F.col("useful"), "review_id")  # most useful first
-    mentions = reviews.select("business_id", "user_id", "stars", quote.alias("quote"), F.explode(F.array_distinct(X.terms("text"))).alias("term"))
+    mentions = near_business(reviews).select("business_id", "user_id", "stars", quote.alias("quote"), F.explode(F.array_distinct(X.terms("text"))).alias("term"))
     counted = stage(mentions.groupBy("business_id", "term").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars"), F.min("quote")["review_id"].alias("example_id"),
         (F.min("user_id") < F.max("user_id")).alias("shared")))

@@ -67,3 +67,9 @@ def test_components_of_chains_and_stars(spark):
     star = [("s9", f"s{n}") for n in range(9)]
     found = dict(map(tuple, components(spark.createDataFrame(chain[::-1] + star + star + [("x", "x")], "a string, b string")).collect()))
     assert found == {f"c{n:03}": "c000" for n in range(61)} | {f"s{n}": "s0" for n in range(10)}
+
+
+def test_a_task_counts_the_terms_of_few_reviews(spark):
+    reviews = spark.range(4000).selectExpr("CAST(id AS STRING) AS review_id", "IF(id < 3000, 'busy', CAST(id % 7 AS STRING)) AS business_id")
+    sizes = [len(part) for part in HI.near_business(reviews, 500).rdd.glom().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
